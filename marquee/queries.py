@@ -217,3 +217,48 @@ def first_copy_per_film(spark, base_dir):
 
 def flatten_nested(spark, base_dir):
     return cleaning.flatten_nested(_raw(spark, base_dir))
+
+
+# Landed responses -------------------------------------------------------------
+
+def _requests(spark, base_dir):
+    return read_table(spark, base_dir, "fetch_requests")
+
+
+def _responses(spark, base_dir):
+    return read_table(spark, base_dir, "api_responses")
+
+
+def parse_details(spark, base_dir):
+    from marquee.operators import responses
+    return responses.parse_details(_responses(spark, base_dir))
+
+
+def credit_summary(spark, base_dir):
+    from marquee.operators import responses
+    return responses.credit_summary(_responses(spark, base_dir))
+
+
+def invalid_documents(spark, base_dir):
+    from marquee.operators import responses
+    return responses.invalid_documents(_responses(spark, base_dir)).drop("body")
+
+
+def fetch_attempt_report(spark, base_dir):
+    from marquee.operators import responses
+    return responses.fetch_attempt_report(_responses(spark, base_dir))
+
+
+def extract_films(spark, base_dir):
+    from marquee.operators import responses
+    return responses.extract_films(_requests(spark, base_dir), _responses(spark, base_dir))
+
+
+def extract_outcomes(spark, base_dir):
+    from marquee.operators import responses
+    return responses.extract_outcomes(_requests(spark, base_dir), _responses(spark, base_dir))
+
+
+def resume_extract(spark, base_dir):
+    from marquee.operators import responses
+    return responses.resume_extract(_requests(spark, base_dir), _responses(spark, base_dir))
