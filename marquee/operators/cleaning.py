@@ -143,15 +143,15 @@ def typed_raw_films(raw: DataFrame) -> DataFrame:
     )
 
 
-def keep_first_per_id(df: DataFrame, order_col: str = ORDER_COLUMN) -> DataFrame:
-    """The first row of every non-null id in ``order_col`` order, then rows with a title.
+def keep_first_per_id(df: DataFrame, order: tuple[str, ...] = (ORDER_COLUMN,)) -> DataFrame:
+    """The first row of every non-null id in ``order`` order, then rows with a title.
 
     A ``row_number() == 1`` filter is planned as a group limit on both sides of
     the shuffle, so every map task sends at most one row per id and a hot id
     cannot overload its reducer.  A first copy without a title removes the
     film: later copies never stand in for it.
     """
-    w = Window.partitionBy("id").orderBy(F.col(order_col).asc())
+    w = Window.partitionBy("id").orderBy(*[F.col(c).asc() for c in order])
     firsts = (df.where(F.col("id").isNotNull())
                 .withColumn("_first", F.row_number().over(w))
                 .where(F.col("_first") == 1)
@@ -170,18 +170,26 @@ def non_null_count(df: DataFrame, exclude: tuple[str, ...] = (ORDER_COLUMN,)) ->
     return sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
 
 
-def order_columns(df: DataFrame) -> DataFrame:
+def order_columns(df: DataFrame, keys: tuple[str, ...] = (ORDER_COLUMN,)) -> DataFrame:
     """Preferred clean-table columns first, the rest in their existing order."""
     preferred = [c for c in schemas.CLEAN_COLUMNS if c in df.columns]
-    rest = [c for c in df.columns if c not in preferred and c != ORDER_COLUMN and not c.startswith("_")]
+    rest = [c for c in df.columns if c not in preferred and c not in keys and not c.startswith("_")]
     return df.select(*preferred, *rest)
 
 
-def _tag_first_rows(raw: DataFrame, min_non_null: int) -> DataFrame:
-    """First titled rows per id, tagged with the first later rule they fail."""
+# Columns of the raw table built from landed responses that order its rows.
+EXTRACT_KEYS = ("run_id", "position", "request_id")
+
+
+def tag_first_rows(raw: DataFrame, min_non_null: int = MIN_NON_NULL,
+                   keys: tuple[str, ...] = (ORDER_COLUMN,)) -> DataFrame:
+    """First titled rows per id, tagged with the first later rule they fail.
+
+    ``keys`` order the input rows (first wins) and are not film values.
+    """
     typed = typed_films(raw)
-    firsts = keep_first_per_id(typed)
-    firsts = firsts.withColumn("_values", non_null_count(firsts))
+    firsts = keep_first_per_id(typed, keys)
+    firsts = firsts.withColumn("_values", non_null_count(firsts, keys))
     status_ok = (F.col("status") == F.lit(RELEASED)) if "status" in firsts.columns else F.lit(True)
     return firsts.withColumn(
         "_rule",
@@ -191,20 +199,21 @@ def _tag_first_rows(raw: DataFrame, min_non_null: int) -> DataFrame:
     )
 
 
-def clean_films(raw: DataFrame, min_non_null: int = MIN_NON_NULL) -> DataFrame:
+def clean_films(raw: DataFrame, min_non_null: int = MIN_NON_NULL,
+                keys: tuple[str, ...] = (ORDER_COLUMN,)) -> DataFrame:
     """Clean the raw film table into one typed row per released film."""
-    tagged = _tag_first_rows(raw, min_non_null)
-    return clean_from_tagged(tagged)
+    return clean_from_tagged(tag_first_rows(raw, min_non_null, keys), keys)
 
 
-def clean_from_tagged(tagged: DataFrame) -> DataFrame:
+def clean_from_tagged(tagged: DataFrame, keys: tuple[str, ...] = (ORDER_COLUMN,)) -> DataFrame:
     kept = tagged.where(F.col("_rule") == F.lit("kept"))
-    return order_columns(kept.drop("status"))
+    return order_columns(kept.drop("status"), keys)
 
 
-def cleaning_audit(raw: DataFrame, min_non_null: int = MIN_NON_NULL) -> DataFrame:
+def cleaning_audit(raw: DataFrame, min_non_null: int = MIN_NON_NULL,
+                   keys: tuple[str, ...] = (ORDER_COLUMN,)) -> DataFrame:
     """One row counting what cleaning changed."""
-    return audit_from_tagged(raw, _tag_first_rows(raw, min_non_null))
+    return audit_from_tagged(raw, tag_first_rows(raw, min_non_null, keys))
 
 
 def audit_from_tagged(raw: DataFrame, tagged: DataFrame) -> DataFrame:

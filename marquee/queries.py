@@ -262,3 +262,42 @@ def extract_outcomes(spark, base_dir):
 def resume_extract(spark, base_dir):
     from marquee.operators import responses
     return responses.resume_extract(_requests(spark, base_dir), _responses(spark, base_dir))
+
+
+# Jobs that persist their outputs ----------------------------------------------
+
+def _out(spark, name):
+    from marquee.session import fresh_path
+    return fresh_path(spark, name)
+
+
+def upsert_catalogue(spark, base_dir):
+    from marquee.plans.refresh import upsert_from_raw
+    from marquee.sources.tables import table_path
+    return upsert_from_raw(spark, table_path(base_dir, "film_raw"), table_path(base_dir, "film_catalogue"),
+                           _out(spark, "catalogue"))
+
+
+def refresh_catalogue_from_fetches(spark, base_dir):
+    from marquee.plans.refresh import refresh_from_fetches
+    from marquee.sources.tables import table_path
+    return refresh_from_fetches(spark, table_path(base_dir, "fetch_requests"), table_path(base_dir, "api_responses"),
+                                table_path(base_dir, "film_catalogue"), _out(spark, "refresh"),
+                                _out(spark, "catalogue"))
+
+
+def run_all_reports(spark, base_dir):
+    from marquee.plans.reports import run_all_reports as run
+    from marquee.sources.tables import table_path
+    return run(spark, table_path(base_dir, "fetch_requests"), table_path(base_dir, "api_responses"),
+               _out(spark, "reports"), PRESET_ACTOR, PRESET_DIRECTOR)
+
+
+def raw_csv_round_trip(spark, base_dir):
+    from marquee.plans.round_trips import raw_csv_round_trip as trip
+    return trip(spark, _raw(spark, base_dir), _out(spark, "raw_csv"))
+
+
+def clean_csv_round_trip(spark, base_dir):
+    from marquee.plans.round_trips import clean_csv_round_trip as trip
+    return trip(spark, cleaning.clean_films(_raw(spark, base_dir)), _out(spark, "clean_csv"))
