@@ -159,6 +159,11 @@ def request_state(responses: DataFrame, with_payload: bool = False) -> DataFrame
     """
     parsed = parse_bodies(responses)
     state = parsed.groupBy("request_id").agg(*_state_aggregates(with_payload))
+    return with_endpoint_outcomes(state)
+
+
+def with_endpoint_outcomes(state: DataFrame) -> DataFrame:
+    """Add ``details_outcome`` and ``credits_outcome`` to per-request flags."""
     outcomes = {}
     for e in ENDPOINTS:
         tried = F.coalesce(F.bit_count(F.col(f"{e}_mask")), F.lit(0))

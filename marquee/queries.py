@@ -301,3 +301,69 @@ def raw_csv_round_trip(spark, base_dir):
 def clean_csv_round_trip(spark, base_dir):
     from marquee.plans.round_trips import clean_csv_round_trip as trip
     return trip(spark, cleaning.clean_films(_raw(spark, base_dir)), _out(spark, "clean_csv"))
+
+
+# Streaming jobs, run over everything landed so far ----------------------------
+
+def _stream(spark, base_dir, table):
+    from marquee.sources.tables import TABLE_SCHEMAS
+    from marquee.streaming.common import read_stream
+    return read_stream(spark, base_dir, TABLE_SCHEMAS[table], f"{table}.parquet")
+
+
+def stream_extract_films(spark, base_dir):
+    import os
+    from marquee.streaming.common import run_to_end
+    from marquee.streaming.extraction import raw_films_stream
+    root = _out(spark, "stream_extract")
+    raw_path = os.path.join(root, "raw_films")
+    for query in raw_films_stream(_requests(spark, base_dir), _stream(spark, base_dir, "api_responses"),
+                                  raw_path, os.path.join(root, "quarantine"), os.path.join(root, "_checkpoints")):
+        run_to_end(query)
+    from marquee.operators.responses import extract_films
+    schema = extract_films(_requests(spark, base_dir), _responses(spark, base_dir)).schema
+    return spark.read.schema(schema).parquet(raw_path)
+
+
+def stream_extract_outcomes(spark, base_dir):
+    import os
+    from marquee.streaming.common import run_to_end
+    from marquee.streaming.extraction import outcomes_stream, read_result
+    root = _out(spark, "stream_outcomes")
+    run_to_end(outcomes_stream(_requests(spark, base_dir), _stream(spark, base_dir, "api_responses"),
+                               os.path.join(root, "requests"), os.path.join(root, "counts"),
+                               os.path.join(root, "_checkpoint")))
+    return read_result(spark, os.path.join(root, "counts"))
+
+
+def stream_fetch_attempt_report(spark, base_dir):
+    import os
+    from marquee.streaming.common import run_to_end
+    from marquee.streaming.extraction import attempt_report_stream, read_result
+    root = _out(spark, "stream_attempts")
+    run_to_end(attempt_report_stream(_stream(spark, base_dir, "api_responses"), os.path.join(root, "report"),
+                                     os.path.join(root, "_checkpoint")))
+    return read_result(spark, os.path.join(root, "report"))
+
+
+def stream_clean_films(spark, base_dir):
+    import os
+    from marquee import schemas
+    from marquee.streaming.common import run_to_end
+    from marquee.streaming.extraction import read_result
+    from marquee.streaming.films import clean_films_stream
+    root = _out(spark, "stream_clean")
+    run_to_end(clean_films_stream(_stream(spark, base_dir, "film_raw"), os.path.join(root, "clean_films"),
+                                  os.path.join(root, "_checkpoint")))
+    return read_result(spark, os.path.join(root, "clean_films"), schemas.CLEAN_FILMS)
+
+
+def stream_upsert_catalogue(spark, base_dir):
+    import os
+    from marquee.streaming.common import run_to_end
+    from marquee.streaming.extraction import read_result
+    from marquee.streaming.films import CATALOGUE_WITH_SOURCE, upsert_catalogue_stream
+    root = _out(spark, "stream_upsert")
+    run_to_end(upsert_catalogue_stream(_stream(spark, base_dir, "film_raw"), _catalogue(spark, base_dir),
+                                       os.path.join(root, "catalogue"), os.path.join(root, "_checkpoint")))
+    return read_result(spark, os.path.join(root, "catalogue"), CATALOGUE_WITH_SOURCE)
