@@ -22,11 +22,13 @@ the HTTP transport takes its credentials from the caller.
 from __future__ import annotations
 
 import json
+import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -142,6 +144,8 @@ def fetch_documents(requests: DataFrame, make_transport: Callable[[], Transport]
     ``make_transport`` is called once per partition on the executor.
     ``context_columns`` are handed to the transport with each attempt.
     """
+    # Ship this module's worker code by value, so executors need only pandas.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     p = partitions or requests.sparkSession.sparkContext.defaultParallelism
     spread = requests.select("request_id", "film_id", *context_columns).repartition(p, "request_id")
     cols = list(context_columns)
