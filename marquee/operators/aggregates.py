@@ -12,7 +12,8 @@ ACCURACY = 10_000
 _BAND = 4.0 / ACCURACY
 
 
-def exact_median(df: DataFrame, group: list[str], value: str, name: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, group: list[str], value: str, name: str = "median",
+                 few_groups: bool = False) -> DataFrame:
     """Exact median of non-null ``value`` per group (mean of the two middle
     values for an even count); groups without values are absent.
 
@@ -25,13 +26,18 @@ def exact_median(df: DataFrame, group: list[str], value: str, name: str = "media
     A group whose band misses a middle rank (the sketch bound failed) falls
     back to Spark's exact median for that group only.  No step gathers a
     group's values into one task unless that fallback is taken.
+
+    ``few_groups`` says the number of groups is fixed and small (such as two
+    types), so the per-group band table is broadcast and the values never
+    shuffle on the group key; otherwise adaptive execution chooses, and splits
+    a skewed group's partition when it joins.
     """
     vals = df.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     stats = vals.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_k"),
         F.percentile_approx("_v", [max(0.0, 0.5 - _BAND), min(1.0, 0.5 + _BAND)], ACCURACY).alias("_q"),
     ).select(*group, "_k", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    tagged = vals.join(stats, on=group, how="inner")
+    tagged = vals.join(F.broadcast(stats) if few_groups else stats, on=group, how="inner")
     below = F.col("_v") < F.col("_lo")
     inside = ~below & (F.col("_v") <= F.col("_hi"))
     counted = (tagged.where(below | inside)

@@ -55,7 +55,7 @@ def franchise_vs_standalone(df: DataFrame) -> DataFrame:
         F.avg("vote_average").alias("vote_average"),
         F.count(F.lit(1)).alias("movie_count"),
     )
-    medians = exact_median(typed, ["type"], "roi_percent", "roi_percent")
+    medians = exact_median(typed, ["type"], "roi_percent", "roi_percent", few_groups=True)
     out = means.join(medians, "type", "left").select(
         "type", "revenue_musd", "roi_percent", "budget_musd", "popularity", "vote_average", "movie_count")
     return _round_cols(out, ["revenue_musd", "roi_percent", "budget_musd", "popularity", "vote_average"]) \
