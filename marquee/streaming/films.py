@@ -33,23 +33,23 @@ def first_rows(raw: DataFrame) -> DataFrame:
     return typed.groupBy("id").agg(F.min(F.struct("row_seq", *values)).alias("_first"))
 
 
-def _judged(batch: DataFrame, min_non_null: int) -> DataFrame:
+def _assess(batch: DataFrame, min_non_null: int) -> DataFrame:
     """The changed ids' first rows with ``_keep`` telling whether they pass."""
     rows = batch.select("id", "_first.*")
     counted = rows.withColumn("_values", cleaning.non_null_count(rows))
     keep = (F.col("title").isNotNull() & (F.col("_values") >= min_non_null)
             & F.coalesce(F.col("status") == F.lit(cleaning.RELEASED), F.lit(False)))
-    judged = counted.withColumn("_keep", keep).drop("status", "_values")
-    return judged.select(*schemas.CLEAN_COLUMNS, "_keep")
+    assessed = counted.withColumn("_keep", keep).drop("status", "_values")
+    return assessed.select(*schemas.CLEAN_COLUMNS, "_keep")
 
 
 def clean_films_stream(raw: DataFrame, clean_root: str, checkpoint: str,
                        min_non_null: int = cleaning.MIN_NON_NULL, available_now: bool = True) -> StreamingQuery:
     """Maintain the clean table keyed by id, with updates and deletes."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = _judged(batch, min_non_null)
-        merge_keyed(batch.sparkSession, clean_root, judged.where(F.col("_keep")), ["id"],
-                    schemas.CLEAN_FILMS, touched=judged)
+        assessed = _assess(batch, min_non_null)
+        merge_keyed(batch.sparkSession, clean_root, assessed.where(F.col("_keep")), ["id"],
+                    schemas.CLEAN_FILMS, touched=assessed)
 
     return start_batches(first_rows(raw), "clean_films", checkpoint, "update", handle, available_now)
 
@@ -71,11 +71,11 @@ def upsert_catalogue_stream(raw: DataFrame, catalogue: DataFrame, catalogue_root
         if versioned.current_version(spark, catalogue_root) is None:
             versioned.write_version(cat.to_catalogue_layout(start).withColumn("from_raw", F.lit(False)),
                                     catalogue_root)
-        judged = _judged(batch, min_non_null)
-        kept = cat.to_catalogue_layout(judged.where(F.col("_keep"))).withColumn("from_raw", F.lit(True))
-        failed = judged.where(~F.col("_keep")).select("id")
+        assessed = _assess(batch, min_non_null)
+        kept = cat.to_catalogue_layout(assessed.where(F.col("_keep"))).withColumn("from_raw", F.lit(True))
+        failed = assessed.where(~F.col("_keep")).select("id")
         restored = cat.to_catalogue_layout(start.join(failed, "id", "inner")).withColumn("from_raw", F.lit(False))
         merge_keyed(spark, catalogue_root, kept.unionByName(restored), ["id"], CATALOGUE_WITH_SOURCE,
-                    touched=judged)
+                    touched=assessed)
 
     return start_batches(first_rows(raw), "upsert_catalogue", checkpoint, "update", handle, available_now)

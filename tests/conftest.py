@@ -26,14 +26,3 @@ def spark(tmp_path_factory):
 def data_root():
     root = os.environ["TEST_DATA_DIR"]
     return root
-
-
-@pytest.fixture(scope="session")
-def small_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "testdata", "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
