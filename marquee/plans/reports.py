@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,21 +42,27 @@ def report_builders(actor: str, director: str, n: int) -> dict[str, Callable[[Da
 
 
 def run_all_reports(spark: SparkSession, requests_path: str, responses_path: str, out_dir: str,
-                    actor: str, director: str, n: int = ranking.TOP_N) -> DataFrame:
+                    actor: str, director: str, n: int = ranking.TOP_N, concurrency: int = 4) -> DataFrame:
     """Landed responses to raw table, clean table and every report, each written
     to its own folder under ``out_dir`` (replacing earlier output), plus a
     manifest of output, row count and status.  A failing output is recorded
     as failed and does not stop the others.  Returns the manifest as read back.
+
+    The reports are independent jobs over the written clean table, so up to
+    ``concurrency`` of them are submitted at once and share the executors.
     """
     results: list[tuple[str, int | None, str]] = []
+    lock = threading.Lock()
 
     def record(name: str, build: Callable[[], DataFrame]) -> None:
         path = os.path.join(out_dir, name)
         try:
             build().write.mode("overwrite").parquet(path)
-            results.append((name, spark.read.parquet(path).count(), "ok"))
+            row = (name, spark.read.parquet(path).count(), "ok")
         except Exception:
-            results.append((name, None, "failed"))
+            row = (name, None, "failed")
+        with lock:
+            results.append(row)
 
     raw_path = os.path.join(out_dir, "raw_films")
     try:
@@ -65,8 +73,10 @@ def run_all_reports(spark: SparkSession, requests_path: str, responses_path: str
         results.append(("raw_films", None, "failed"))
     record("clean_films", lambda: cleaning.clean_films(spark.read.parquet(raw_path), keys=cleaning.EXTRACT_KEYS))
     clean_path = os.path.join(out_dir, "clean_films")
-    for name, build in report_builders(actor, director, n).items():
-        record(name, lambda b=build: b(cat.to_catalogue_layout(spark.read.parquet(clean_path))))
+    builders = report_builders(actor, director, n)
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        for name, build in builders.items():
+            pool.submit(record, name, lambda b=build: b(cat.to_catalogue_layout(spark.read.parquet(clean_path))))
     manifest = spark.createDataFrame(results, MANIFEST)
     manifest_path = os.path.join(out_dir, "_manifest")
     manifest.coalesce(1).write.mode("overwrite").parquet(manifest_path)
