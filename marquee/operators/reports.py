@@ -262,8 +262,13 @@ def popularity_trend(df: DataFrame, points: int = 100) -> DataFrame:
     )
 
 
-def approx_distinct_names(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct names per list column (HyperLogLog++ sketches)."""
+def approx_distinct_names(df: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Estimated distinct names per list column (HyperLogLog++ sketches).
+
+    The default relative error of 0.5% uses 2^16 registers (about 48 KB per
+    attribute and task), which keeps register collisions rare enough that a
+    few dozen names are still counted within 5%.
+    """
     from marquee.schemas import LIST_COLUMNS
     stacked = None
     for c in LIST_COLUMNS:
