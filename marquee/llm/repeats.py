@@ -10,7 +10,7 @@ text many times over, so the search narrows in steps, none of which can miss a r
    suffix tree) tell which windows are equal.  The text before the anchor is compared alike.
 3. An anchor with more suffixes than a group may hold is extended to the longest prefix, the
    whole window.  Windows that share it are repeats by that alone, so they are counted
-   instead of gathered.
+   instead of gathered, whole runs of them at a time.
 """
 
 from __future__ import annotations
@@ -123,7 +123,7 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame, windows: Windows, later_only: bool = False,
-                   group_rows: int = 2000) -> DataFrame:
+                   group_rows: int = 1000) -> DataFrame:
     """``(key, spans)``: the runs of symbols covered by repeated windows of ``keyed`` texts.
 
     ``later_only`` leaves out the first copy of each window, by id and then by place.
@@ -143,18 +143,34 @@ def repeated_spans(texts: DataFrame, windows: Windows, later_only: bool = False,
         f"anchor long, id {id_type}, key long, start long, starts int, before int, part binary")
         .repartition("anchor").sortWithinPartitions("anchor"))
     found = suffixes.mapInArrow(_per_group(windows, later_only), "key long, lo long, hi long")
-    whole = save(located.where("size(frequent) > 0").mapInArrow(
-        _per_batch(_whole_windows, windows),
-        f"a long, b long, id {id_type}, key long, start long"), "frequent-windows")
+    counted = _frequent_spans(save(located.where("size(frequent) > 0").mapInArrow(
+        _per_batch(_runs_of_windows, windows),
+        f"a long, b long, id {id_type}, key long, start long, windows array<struct<a:long,b:long>>"),
+        "frequent-runs"), windows.size, later_only)
+    return found.union(counted).groupBy("key").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
+
+
+def _frequent_spans(runs: DataFrame, size: int, later_only: bool) -> DataFrame:
+    """``(key, lo, hi)`` of repeated windows in ``runs`` whose anchors are too frequent for a group.
+
+    Equal runs are counted first: they are repeats as a whole.  Single windows are then
+    compared between one run of each kind, so thousands of copies cost no more than one.
+    """
     place = F.struct("id", "key", "start")
-    seen = save(whole.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    kinds = save(runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")), "kinds-of-runs")
+    copies = runs.join(kinds.where("first != last"), ["a", "b"])
+    if later_only:
+        copies = copies.where(place != F.col("first"))
+    one = runs.withColumn("first", place).join(kinds.select("a", "b", "first"), ["a", "b", "first"], "left_semi")
+    one = save(one.select("id", "key", "start", F.posexplode("windows").alias("nth", "window"))
+               .select("window", "id", "key", (F.col("start") + F.col("nth")).alias("start")), "frequent-windows")
+    seen = save(one.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .where("first != last"), "repeated-windows")
-    counted = whole.join(seen, ["a", "b"])
+    single = one.join(seen, "window")
     if later_only:
-        counted = counted.where(F.struct("id", "key", "start") != F.col("first"))
-    counted = counted.select("key", F.col("start").alias("lo"),
-                             (F.col("start") + windows.size).alias("hi"))
-    return found.union(counted).groupBy("key").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
+        single = single.where(place != F.col("first"))
+    return (copies.select("key", F.col("start").alias("lo"), (F.col("start") + F.size("windows") - 1 + size).alias("hi"))
+            .union(single.select("key", "start", F.col("start") + size)))
 
 
 def merge_spans(spans: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
@@ -219,20 +235,24 @@ def _suffixes(windows: Windows, batch: pa.RecordBatch, row: int, text: bytes, co
                 "part": pa.array(windows.cut(text, first, first + starts + windows.size - 1), pa.binary())})
 
 
-def _whole_windows(windows: Windows, batch: pa.RecordBatch, row: int, text: bytes, codes: np.ndarray):
+def _runs_of_windows(windows: Windows, batch: pa.RecordBatch, row: int, text: bytes, codes: np.ndarray):
     known = batch["frequent"][row].values.to_numpy()
     for anchor, first, starts, _ in windows.runs(codes):
         keep = np.isin(anchor, known)
         first, starts = first[keep], starts[keep]
         if len(first):
-            place = np.repeat(first - np.cumsum(starts) + starts, starts) + np.arange(starts.sum())
-            lo, hi = int(place[0]), int(place[-1])
-            part = codes[lo:hi + windows.size]
+            ends = np.cumsum(starts)
+            place = np.repeat(first - ends + starts, starts) + np.arange(ends[-1])
+            lo = int(place[0])
+            part = codes[lo:int(place[-1]) + windows.size]
+            hashes = [_rolling(part, windows.size, base)[place - lo] for base in (_BASE, _BASE2)]
+            # The first and the last window of a run together hold all of its text.
+            a, b = (_mix(h[ends - starts] * U(3) + h[ends - 1] * U(5) + starts.astype(U)).view(np.int64)
+                    for h in hashes)
+            pairs = pa.StructArray.from_arrays([h.view(np.int64) for h in hashes], ["a", "b"])
             yield pa.record_batch({
-                "a": _rolling(part, windows.size)[place - lo].view(np.int64),
-                "b": _rolling(part, windows.size, _BASE2)[place - lo].view(np.int64),
-                "id": _same(batch["id"][row], len(place)), "key": _same(batch["key"][row], len(place)),
-                "start": place})
+                "a": a, "b": b, "id": _same(batch["id"][row], len(a)), "key": _same(batch["key"][row], len(a)),
+                "start": first, "windows": pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), pairs)})
 
 
 def _per_group(windows: Windows, later_only: bool, rows: int = 8192) -> Callable:
