@@ -67,7 +67,7 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _word_codes(text: bytes) -> np.ndarray:
+def word_codes(text: bytes) -> np.ndarray:
     raw = np.frombuffer(text, np.uint8)
     starts, ends = word_bounds(text)
     if not len(starts):
@@ -88,7 +88,7 @@ class Windows:
     words: bool
 
     def codes(self, text: bytes) -> np.ndarray:
-        return _word_codes(text) if self.words else _BYTE[np.frombuffer(text, np.uint8)]
+        return word_codes(text) if self.words else _BYTE[np.frombuffer(text, np.uint8)]
 
     def cut(self, text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The texts of symbols ``starts[i]`` up to ``ends[i]``."""
@@ -123,7 +123,7 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame, windows: Windows, later_only: bool = False,
-                   group_rows: int = 1000) -> DataFrame:
+                   group_rows: int = 4000) -> DataFrame:
     """``(key, spans)``: the runs of symbols covered by repeated windows of ``keyed`` texts.
 
     ``later_only`` leaves out the first copy of each window, by id and then by place.
@@ -284,7 +284,7 @@ def _repeats(suffixes: pa.Table, windows: Windows, later_only: bool) -> pa.Recor
     key, start = key[once], start[once]
     starts, before = suffixes["starts"].to_numpy(), suffixes["before"].to_numpy()
     parts, size, n = suffixes["part"].to_pylist(), windows.size, len(key)
-    symbols = _word_codes(b" ".join(parts)) if windows.words else np.frombuffer(b"".join(parts), np.uint8)
+    symbols = word_codes(b" ".join(parts)) if windows.words else np.frombuffer(b"".join(parts), np.uint8)
     length = starts.astype(np.int64) + size - 1
     base = np.cumsum(length) - length
     after = _nodes(symbols, base + before, base + length, size, 1)
