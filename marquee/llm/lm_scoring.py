@@ -153,7 +153,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: st
                        F.xxhash64(id_col, text_col).alias("key")).mapInArrow(
         _scores(tree), f"id {id_type}, key long, code long, n long, known long, base double, score double")
     rare = F.log10((F.coalesce(F.col("seen"), F.lit(0)) + 1) / F.lit(float(tree.tokens + tree.distinct + 1))) * F.col("n")
-    whole = F.col("code").isNull()
+    whole = F.col("known").isNotNull()
     scored = rows.join(counts.toDF("code", "seen"), "code", "left").select(
         "id", "key", whole.cast("long").alias("rows"), F.when(whole, F.col("n")).otherwise(0).alias("n"),
         F.when(whole, F.col("known")).when(F.col("seen") > 0, F.col("n")).otherwise(0).alias("known"),
@@ -169,7 +169,10 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: st
 
 
 def _scores(tree: SuffixTree) -> Callable:
-    """A row with the sums of each text, and one for each distinct rarer word in it."""
+    """A row with the sums of each text, and one for each distinct rarer word in it.
+
+    The rows of sums carry the text's key as code, which spreads them over the join's tasks.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(at, 1000) for at in range(0, whole.num_rows, 1000)):
@@ -185,7 +188,7 @@ def _scores(tree: SuffixTree) -> Callable:
                     counts.append(n)
                 n, known, base, score = (np.array(x) for x in zip(*sums))
                 yield pa.record_batch({
-                    "id": batch["id"], "key": batch["key"], "code": pa.nulls(len(n), pa.int64()),
+                    "id": batch["id"], "key": batch["key"], "code": batch["key"],
                     "n": n, "known": known, "base": base.astype(float), "score": score.astype(float)})
                 rare, rows = pa.array(np.concatenate(codes)), pa.array(np.concatenate(rows).astype(np.int64))
                 none = pa.nulls(len(rows), pa.float64())
