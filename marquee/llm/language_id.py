@@ -47,7 +47,7 @@ def _weighted(text: str, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """TF-IDF values of length one."""
     slots, counts = _slots(text)
     value = (1 + np.log(counts)) * rarity[slots]
-    return slots, value / max(np.linalg.norm(value), 1e-9)
+    return slots.astype(np.int32), (value / max(np.linalg.norm(value), 1e-9)).astype(np.float32)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -71,12 +71,12 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     seen = np.zeros(_SLOTS + 1)
     seen[table["slot"]] = table["n"]
     rarity = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
-    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"))
-    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
     if not languages:
         return LanguageModel([], rarity, np.zeros((_SLOTS, 0)), 1.0)
-    chosen = known.join(sizes, "lang").where(
-        F.pmod(F.xxhash64("text", F.lit(seed)), F.col("rows")) < per_language).select("text", "lang")
+    rows = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col("lang"))
+    chosen = known.where(F.pmod(F.xxhash64("text", F.lit(seed)), rows) < per_language)
     fitted = save(chosen.repartition(1).mapInArrow(_fit(languages, rarity, seed), "weights binary, temperature double"),
                   "language-model").first()
     weights = np.frombuffer(fitted["weights"], np.float32).reshape(_SLOTS, len(languages))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 MARK = "▁"
 _WORD = re.compile(r" +[^ \n]*|\n+|[^ \n]+")
 #: Words whose ids a worker remembers before it starts afresh.
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 250_000
 
 
 class Codec:
@@ -40,7 +40,7 @@ class Codec:
         self.bytes_of = {i: p.replace(MARK, " ").encode() for p, i in pieces.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
         self.known: dict[str, tuple[int, ...]] = {}
-        self.fits = lru_cache(1 << 19)(self._fits)
+        self.fits = lru_cache(1 << 18)(self._fits)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text.  An empty text has none."""
@@ -143,7 +143,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
             .withColumnRenamed("id", id_col))
 
 
-def _encode(name: str, merges: bool, rows: int = 2000) -> Callable:
+def _encode(name: str, merges: bool, rows: int = 400) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(SparkFiles.get(name), merges)
         for whole in batches:
