@@ -35,12 +35,22 @@ class Codec:
                  merges: bool, unknown: int = 0):
         self.pieces, self.scores, self.merges = pieces, scores, merges
         self.byte_ids, self.unknown = byte_ids, unknown
-        self.longest = max(map(len, pieces), default=1)
+        #: A character outside the vocabulary costs 10 more than the least likely piece.
+        self.unknown_score = min(scores.values(), default=0.0) - 10
+        lengths: dict[str, set[int]] = {}
+        for piece in pieces:
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        #: Lengths of the pieces that end with two characters, longest first.
+        self.lengths = {end: sorted(n - {1}, reverse=True) for end, n in lengths.items()}
         self.breaks_lines = not any("\n" in p for p in pieces)
         self.bytes_of = {i: p.replace(MARK, " ").encode() for p, i in pieces.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        self.known: dict[str, tuple[int, ...]] = {}
         self.fits = lru_cache(1 << 18)(self._fits)
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory that remembered words take."""
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text.  An empty text has none."""
@@ -66,6 +76,7 @@ class Codec:
     def _walk(self, words: list[str]) -> None:
         """Encode sorted words, keeping the forward states of the prefix shared with the one before."""
         before, last, total = "", [""], [0.0]
+        extend = self._merge if self.merges else self._sum
         for word in words:
             marked = word.replace(" ", MARK)
             shared, most = 0, min(len(before), len(marked))
@@ -73,7 +84,7 @@ class Codec:
                 shared += 1
             del last[shared + 1:], total[shared + 1:]
             for end in range(shared + 1, len(marked) + 1):
-                self._extend(marked, end, last, total)
+                extend(marked, end, last, total)
             ids: list[int] = []
             end = len(marked)
             while end:
@@ -83,18 +94,24 @@ class Codec:
             self.known[word] = tuple(ids)
             before = marked
 
-    def _extend(self, word: str, end: int, last: list[str], total: list[float]) -> None:
-        """Find the last piece of the best path to ``end``, where no longer prefix is needed."""
-        best, score = word[end - 1], total[end - 1] - 1e6
-        for start in range(max(0, end - self.longest), end):
-            piece = word[start:end]
-            if piece in self.pieces:
-                if self.merges:
-                    if self.fits(last[start], piece):
-                        best = piece
-                        break
-                elif total[start] + self.scores[piece] > score:
-                    best, score = piece, total[start] + self.scores[piece]
+    def _merge(self, word: str, end: int, last: list[str], total: list[float]) -> None:
+        """Find the piece that merging leaves at ``end``: the only one that fits the path before it."""
+        for size in self.lengths.get(word[max(end - 2, 0):end], ()):
+            if size <= end:
+                piece = word[end - size:end]
+                if piece in self.pieces and self.fits(last[end - size], piece):
+                    last.append(piece)
+                    return
+        last.append(word[end - 1])
+
+    def _sum(self, word: str, end: int, last: list[str], total: list[float]) -> None:
+        """Find the last piece of the path to ``end`` with the highest sum of scores."""
+        best = word[end - 1]
+        score = total[end - 1] + self.scores.get(best, self.unknown_score)
+        for size in self.lengths.get(word[max(end - 2, 0):end], ()):
+            piece = word[end - size:end] if size <= end else ""
+            if piece in self.pieces and total[end - size] + self.scores[piece] > score:
+                best, score = piece, total[end - size] + self.scores[piece]
         last.append(best)
         total.append(score)
 
@@ -146,15 +163,18 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
 def _encode(name: str, merges: bool, rows: int = 400) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(SparkFiles.get(name), merges)
-        for whole in batches:
-            for batch in (whole.slice(at, rows) for at in range(0, whole.num_rows, rows)):
-                texts = batch["text"].to_pylist()
-                ids = codec.encode([t or "" for t in texts])
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.record_batch({
-                    "id": batch["id"],
-                    "token_ids": pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.zeros(0, np.int32)])),
-                    "n_tokens": np.diff(ends),
-                    "decoded": pa.array([None if t is None else codec.decode(i) for t, i in zip(texts, ids)], pa.string())})
+        try:
+            for whole in batches:
+                for batch in (whole.slice(at, rows) for at in range(0, whole.num_rows, rows)):
+                    texts = batch["text"].to_pylist()
+                    ids = codec.encode([t or "" for t in texts])
+                    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    yield pa.record_batch({
+                        "id": batch["id"],
+                        "token_ids": pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.zeros(0, np.int32)])),
+                        "n_tokens": np.diff(ends),
+                        "decoded": pa.array([None if t is None else codec.decode(i) for t, i in zip(texts, ids)], pa.string())})
+        finally:
+            codec.forget()
 
     return run
