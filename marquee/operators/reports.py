@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from marquee.functions.metrics import FRANCHISE, STANDALONE, franchise_type, roi
 from marquee.functions.numbers import round2, sum0
-from marquee.functions.text import split_literal, split_names
+from marquee.functions.text import split_literal, split_names, strip_ws
 from marquee.operators.aggregates import exact_median
-from marquee.operators.ordering import number_top, number_top_per_group
+from marquee.operators.ordering import number_in_order, number_top, number_top_per_group
 from marquee.operators.ranking import TOP_N
 
 # Approximate median accuracy: quantiles within k / 10000 ranks.
 APPROX_ACCURACY = 10_000
 
 
-def explode_column(df: DataFrame, column: str, alias: str, keep: list[str]) -> DataFrame:
-    """One row per stripped, non-empty name of a pipe-joined column."""
-    return (df.where(F.col(column).isNotNull())
-              .select(*keep, F.explode(split_names(F.col(column))).alias(alias)))
+def explode_column(df: DataFrame, column: str, alias: str, keep: list[str], empty: bool = False) -> DataFrame:
+    """One row per stripped name of a pipe-joined column; ``empty`` keeps names without characters."""
+    names = F.transform(split_literal(F.col(column)), strip_ws) if empty else split_names(F.col(column))
+    return df.where(F.col(column).isNotNull()).select(*keep, F.explode(names).alias(alias))
 
 
 def _round_cols(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -97,8 +97,8 @@ def top_franchises(df: DataFrame, n: int = TOP_N) -> DataFrame:
         "rank", "franchise", "movie_count", *rounded[:2], *rounded[2:])
 
 
-def _people_report(df: DataFrame, column: str, key: str, n: int) -> DataFrame:
-    names = explode_column(df, column, key, ["revenue_musd", "vote_average"])
+def _people_report(df: DataFrame, column: str, key: str, n: int, empty: bool = False) -> DataFrame:
+    names = explode_column(df, column, key, ["revenue_musd", "vote_average"], empty)
     grouped = names.groupBy(key).agg(
         F.count(F.lit(1)).alias("movie_count"),
         sum0(F.col("revenue_musd")).alias("total_revenue_musd"),
@@ -110,7 +110,32 @@ def _people_report(df: DataFrame, column: str, key: str, n: int) -> DataFrame:
 
 def top_directors(df: DataFrame, n: int = TOP_N) -> DataFrame:
     """The n directors with the highest total revenue; co-directors each get full revenue."""
-    return _people_report(df, "director", "director", n)
+    return _people_report(df, "director", "director", n, empty=True)
+
+
+def director_yearly_output(df: DataFrame) -> DataFrame:
+    """Per director and release year: films, total revenue and mean rating.
+
+    Co-directors each get full revenue, and a film that names someone twice counts twice.
+    """
+    dated = df.where(F.col("release_date").isNotNull()).withColumn("year", F.year("release_date"))
+    names = explode_column(dated, "director", "director", ["year", "revenue_musd", "vote_average"], empty=True)
+    return names.groupBy("director", "year").agg(
+        F.count(F.lit(1)).alias("movie_count"),
+        sum0(F.col("revenue_musd")).alias("total_revenue_musd"),
+        F.avg("vote_average").alias("mean_rating"),
+    )
+
+
+def top_collections_by_roi(df: DataFrame, min_films: int = 2) -> DataFrame:
+    """Franchises by median return on investment, of those with ``min_films`` films that have one."""
+    films = df.where(F.col("belongs_to_collection").isNotNull()).select(
+        F.col("belongs_to_collection").alias("franchise"), roi().alias("roi_percent"))
+    medians = (films.where(F.col("roi_percent").isNotNull()).groupBy("franchise")
+               .agg(F.count(F.lit(1)).alias("movie_count"), F.median("roi_percent").alias("median_roi_percent"))
+               .where(F.col("movie_count") >= min_films))
+    order = [F.desc("median_roi_percent"), F.asc("franchise")]
+    return number_in_order(medians, order, "rank").select("rank", "franchise", "movie_count", "median_roi_percent")
 
 
 def top_actors(df: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -232,9 +257,8 @@ def summary_statistics(df: DataFrame) -> DataFrame:
 
 def roi_by_genre(df: DataFrame) -> DataFrame:
     """Mean ROI and entry count per genre; ``negative`` flags a mean below zero."""
-    films = df.select("genres", roi().alias("roi_percent")).where(
-        F.col("genres").isNotNull() & F.col("roi_percent").isNotNull())
-    per_genre = films.select("roi_percent", F.explode(split_names(F.col("genres"))).alias("genre"))
+    films = df.select("genres", roi().alias("roi_percent")).where(F.col("roi_percent").isNotNull())
+    per_genre = explode_column(films, "genres", "genre", ["roi_percent"], empty=True)
     out = per_genre.groupBy("genre").agg(F.avg("roi_percent").alias("mean_roi_percent"),
                                          F.count(F.lit(1)).alias("movie_count"))
     return out.withColumn("negative", F.col("mean_roi_percent") < 0).orderBy("mean_roi_percent", "genre")
@@ -280,7 +304,7 @@ def approx_distinct_names(df: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 __all__ = [
     "FRANCHISE", "STANDALONE", "franchise_vs_standalone", "approx_franchise_roi_median", "top_franchises",
-    "top_directors", "top_actors", "top_companies", "country_revenue_report", "top_films_per_genre",
+    "top_directors", "director_yearly_output", "top_collections_by_roi", "top_actors", "top_companies", "country_revenue_report", "top_films_per_genre",
     "yearly_trends", "genre_yearly_trends", "franchise_yearly_trends", "language_report",
     "summary_statistics", "roi_by_genre", "popularity_trend", "approx_distinct_names", "explode_column",
 ]

@@ -45,12 +45,12 @@ def search_films(df: DataFrame, genres: list[str] | tuple[str, ...] | None = Non
                  ascending: bool = False) -> DataFrame:
     """Every catalogue column of the matching films, with their 1-based position.
 
-    Sorted by ``sort_by`` with nulls last in either direction and ties by id;
+    Sorted by ``sort_by`` with nulls last in either direction and ties by ascending id;
     an unknown sort column orders by id alone.  There is no limit.
     """
     found = df.where(search_condition(genres, cast, director, min_rating))
     order: list[Column] = []
-    if sort_by in df.columns and sort_by != "id":
+    if sort_by in df.columns:
         key = F.col(sort_by)
         order.append(key.asc_nulls_last() if ascending else key.desc_nulls_last())
     order.append(F.col("id").asc())

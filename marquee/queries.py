@@ -264,6 +264,14 @@ def resume_extract(spark, base_dir):
     return responses.resume_extract(_requests(spark, base_dir), _responses(spark, base_dir))
 
 
+def top_collections_by_roi(spark, base_dir):
+    return reports.top_collections_by_roi(_catalogue(spark, base_dir))
+
+
+def director_yearly_output(spark, base_dir):
+    return reports.director_yearly_output(_catalogue(spark, base_dir))
+
+
 # Jobs that persist their outputs ----------------------------------------------
 
 def _out(spark, name):
@@ -306,9 +314,9 @@ def clean_csv_round_trip(spark, base_dir):
 # Streaming jobs, run over everything landed so far ----------------------------
 
 def _stream(spark, base_dir, table):
-    from marquee.sources.tables import TABLE_SCHEMAS
+    from marquee.sources.tables import TABLE_SCHEMAS, table_path
     from marquee.streaming.common import read_stream
-    return read_stream(spark, base_dir, TABLE_SCHEMAS[table], f"{table}.parquet")
+    return read_stream(spark, table_path(base_dir, table), TABLE_SCHEMAS[table])
 
 
 def stream_extract_films(spark, base_dir):
@@ -333,7 +341,7 @@ def stream_extract_outcomes(spark, base_dir):
     run_to_end(outcomes_stream(_requests(spark, base_dir), _stream(spark, base_dir, "api_responses"),
                                os.path.join(root, "requests"), os.path.join(root, "counts"),
                                os.path.join(root, "_checkpoint")))
-    return read_result(spark, os.path.join(root, "counts"))
+    return read_result(spark, os.path.join(root, "counts"), extract_outcomes(spark, base_dir).schema)
 
 
 def stream_fetch_attempt_report(spark, base_dir):
@@ -343,7 +351,7 @@ def stream_fetch_attempt_report(spark, base_dir):
     root = _out(spark, "stream_attempts")
     run_to_end(attempt_report_stream(_stream(spark, base_dir, "api_responses"), os.path.join(root, "report"),
                                      os.path.join(root, "_checkpoint")))
-    return read_result(spark, os.path.join(root, "report"))
+    return read_result(spark, os.path.join(root, "report"), fetch_attempt_report(spark, base_dir).schema)
 
 
 def stream_clean_films(spark, base_dir):

@@ -26,6 +26,7 @@ import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -89,17 +90,23 @@ def _is_object(body: str | None) -> bool:
 OUTPUT = T.StructType([f for f in schemas.API_RESPONSES.fields] + [T.StructField("wait_s", T.DoubleType(), True)])
 
 
+def _new_id(request_id: int, endpoint: str, attempt: int, sent: float) -> int:
+    """An id of 2^62 or more, above those landed before, that no other attempt or later fetch gets."""
+    mark = blake2b(f"{request_id}/{endpoint}/{attempt}/{sent!r}".encode(), digest_size=8).digest()
+    return int.from_bytes(mark, "big") >> 2 | 1 << 62
+
+
 def _fetch_partition(batches: Iterator[pd.DataFrame], make_transport: Callable[[], Transport],
                      context_columns: list[str], retries: int, first_wait: float, multiplier: float,
                      pause: float, sleep: Callable[[float], None],
                      clock: Callable[[], float]) -> Iterator[pd.DataFrame]:
     send = make_transport()
     for batch in batches:
-        out = []
         for row in batch.to_dict("records"):
+            out = []
             context = {c: row.get(c) for c in context_columns}
             found_details = False
-            for e_index, endpoint in enumerate((DETAILS, CREDITS)):
+            for endpoint in (DETAILS, CREDITS):
                 if endpoint == CREDITS and not found_details:
                     break
                 wait = 0.0
@@ -109,7 +116,7 @@ def _fetch_partition(batches: Iterator[pd.DataFrame], make_transport: Callable[[
                     done = clock()
                     ok = reply.status == 200 and _is_object(reply.body)
                     out.append({
-                        "response_id": int(row["request_id"]) * 8 + e_index * 4 + attempt - 1,
+                        "response_id": _new_id(row["request_id"], endpoint, attempt, sent),
                         "request_id": int(row["request_id"]), "film_id": int(row["film_id"]),
                         "endpoint": endpoint, "attempt": attempt, "status_code": reply.status,
                         "error": reply.error, "fetched_at": pd.Timestamp(sent, unit="s"),
@@ -127,10 +134,11 @@ def _fetch_partition(batches: Iterator[pd.DataFrame], make_transport: Callable[[
                         break
             if not (reply.status == 404 and not found_details):
                 sleep(pause)
-        frame = pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields])
-        yield frame.astype({"response_id": "int64", "request_id": "int64", "film_id": "int64",
-                            "attempt": "int32", "status_code": "Int32", "elapsed_ms": "int32",
-                            "wait_s": "float64", "fetched_at": "datetime64[us]", "landed_at": "datetime64[us]"})
+            # Handed over film by film, so that what was fetched is not held back for a whole batch.
+            frame = pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields])
+            yield frame.astype({"response_id": "int64", "request_id": "int64", "film_id": "int64",
+                                "attempt": "int32", "status_code": "Int32", "elapsed_ms": "int32",
+                                "wait_s": "float64", "fetched_at": "datetime64[us]", "landed_at": "datetime64[us]"})
 
 
 def fetch_documents(requests: DataFrame, make_transport: Callable[[], Transport], partitions: int | None = None,

@@ -11,15 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.sources import versioned
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
+def read_stream(spark: SparkSession, table: str, schema: T.StructType, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of Parquet files under ``folder`` with a declared schema."""
+    """A file stream over ``table``, a folder of Parquet files or a single one, with a declared schema."""
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark takes a plain path for a folder, but a pattern may also match a single file.
+    path = table.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def merge_keyed(spark: SparkSession, table_root: str, rows: DataFrame, keys: list[str],

@@ -66,11 +66,13 @@ def upsert_catalogue_stream(raw: DataFrame, catalogue: DataFrame, catalogue_root
     """
     start = catalogue.drop("from_raw") if "from_raw" in catalogue.columns else catalogue
 
+    # Committed before any row arrives, so that an empty stream leaves the catalogue as it was.
+    if versioned.current_version(raw.sparkSession, catalogue_root) is None:
+        versioned.write_version(cat.to_catalogue_layout(start).withColumn("from_raw", F.lit(False)),
+                                catalogue_root)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if versioned.current_version(spark, catalogue_root) is None:
-            versioned.write_version(cat.to_catalogue_layout(start).withColumn("from_raw", F.lit(False)),
-                                    catalogue_root)
         assessed = _assess(batch, min_non_null)
         kept = cat.to_catalogue_layout(assessed.where(F.col("_keep"))).withColumn("from_raw", F.lit(True))
         failed = assessed.where(~F.col("_keep")).select("id")
