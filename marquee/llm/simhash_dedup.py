@@ -39,10 +39,12 @@ def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     marked = save(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                   .mapInArrow(_fingerprints(shingle), f"id {id_type}, fingerprint long"), "fingerprints")
     kinds = save(marked.groupBy("fingerprint").agg(F.min("id").alias("node")), "distinct-fingerprints")
-    codes = kinds.select("node", "fingerprint", F.explode(F.array(
+    # Spread first: a row becomes one for each code, and few files may hold all fingerprints.
+    codes = kinds.repartition("fingerprint").select("node", "fingerprint", F.explode(F.array(
         *[F.col("fingerprint").bitwiseXOR(F.lit(flip)) for flip in _balls(max_bits // 2)])).alias("code"))
-    slots = codes.groupBy("code").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    met = codes.join(slots.where("hub != last").select("code", "hub"), "code").where("node != hub")
+    slots = save(codes.groupBy("code").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+                 .where("hub != last").select("code", "hub"), "shared-codes")
+    met = codes.join(slots, "code").where("node != hub")
     hubs = kinds.select(F.col("node").alias("hub"), F.col("fingerprint").alias("other"))
     links = (met.select("node", "fingerprint", "hub").distinct().join(hubs, "hub")
              .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits))
