@@ -15,8 +15,14 @@ from marquee.llm.suffix_dedup import remove_repeated_bytes
 from marquee.sources.tables import read_table
 
 
+def _short_batches(spark: SparkSession) -> None:
+    """Send long texts to Python workers 500 at a time, not 10,000, to bound their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose text has letters and shows one known language more than all others."""
+    _short_batches(spark)
     guessed = predict_languages(docs, train_language_model(docs))
     return guessed.where("lang_pred != 'und' and score > 0.5").select(*docs.columns)
 
@@ -26,6 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Documents without any word share a fingerprint, so one of them stays.
     """
+    _short_batches(spark)
     groups = simhash_components(docs, shingle=3, max_bits=2)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
@@ -36,6 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts keep whole characters; a document of which nothing is left goes.
     """
+    _short_batches(spark)
     cut = remove_repeated_bytes(docs, size=200).select("doc_id", F.col("kept").cast("string").alias("kept"), "n_removed")
     return (docs.join(cut, "doc_id").where("n_removed = 0 or trim(kept) != ''")
             .withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")))
@@ -52,6 +60,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, with the text read back from them."""
+    _short_batches(spark)
     return encode_texts(docs, tokenizer_file())
 
 

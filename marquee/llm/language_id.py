@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import save
+from marquee.llm.common import release_memory, save
 
 #: Slots that n-grams are hashed to.
 _SLOTS = 1 << 16
@@ -106,6 +106,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             seen[_slots(text.as_py())[0]] += 1
             seen[-1] += 1
     used = np.flatnonzero(seen)
+    release_memory()
     yield pa.record_batch({"slot": used.astype(np.int32), "n": seen[used]})
 
 
@@ -119,6 +120,8 @@ def _fit(languages: list[str], rarity: np.ndarray, seed: int) -> Callable:
             [d for i, d in enumerate(data) if i % 5 or held is data], len(languages))
         temperature = _temperature(np.array([v @ weights[s] for s, v, _ in held]).reshape(-1, len(languages)),
                                    np.array([y for *_, y in held], int))
+        del rows, data, held
+        release_memory()
         yield pa.record_batch({"weights": pa.array([weights.astype(np.float32).tobytes()], pa.binary()),
                                "temperature": [temperature]})
 

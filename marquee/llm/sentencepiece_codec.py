@@ -22,6 +22,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.common import release_memory
+
 MARK = "▁"
 _WORD = re.compile(r" +[^ \n]*|\n+|[^ \n]+")
 #: Words whose ids a worker remembers before it starts afresh.
@@ -176,5 +178,6 @@ def _encode(name: str, merges: bool, rows: int = 400) -> Callable:
                         "decoded": pa.array([None if t is None else codec.decode(i) for t, i in zip(texts, ids)], pa.string())})
         finally:
             codec.forget()
+            release_memory()
 
     return run
