@@ -29,10 +29,14 @@ _KEYWORDS = (("None", "null"), ("True", "true"), ("False", "false"))
 # A \xNN escape not itself preceded by an escaped backslash becomes \u00NN.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x"
 
+# A \UNNNNNNNN escape, which JSON lacks, likewise; JSON's own escapes stop at \uNNNN.
+_WIDE_ESCAPE = r"(?<=(?<!\\)(?:\\\\){0,20})\\U(?=000[0-9a-f]{5}|0010[0-9a-f]{4})"
+
 _CORRUPT = "_corrupt_record"
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
+    "allowUnquotedControlChars": "true",
     "columnNameOfCorruptRecord": _CORRUPT,
     "mode": "PERMISSIVE",
 }
@@ -59,20 +63,32 @@ def literal_to_json(df: DataFrame, cols: list[str]) -> DataFrame:
                 .otherwise(F.col(c))
             for c in cols
         })
-    return out.withColumns({
+    out = out.withColumns({
         c: F.when(F.col(c).contains("\\x"), F.regexp_replace(F.col(c), _HEX_ESCAPE, "$1\\\\u00"))
             .otherwise(F.col(c))
         for c in cols
     })
+    return out.withColumns({
+        c: F.when(F.col(c).contains("\\U"), _wide_characters(F.col(c))).otherwise(F.col(c)) for c in cols
+    })
+
+
+def _wide_characters(text: Column) -> Column:
+    """``text`` with the characters that its eight-digit escapes stand for."""
+    def character(piece: Column) -> Column:
+        return F.concat(F.decode(F.unhex(F.substring(piece, 1, 8)), "UTF-32"), F.substr(piece, F.lit(9)))
+
+    pieces = F.split(text, _WIDE_ESCAPE)
+    return F.array_join(F.transform(pieces, lambda p, i: F.when(i == 0, p).otherwise(character(p))), "")
 
 
 def _parse(text: Column, value_type: T.DataType, opener: str) -> Column:
-    """A struct of the decoded value ``v``, the corrupt-record text and the
-    outer-shape test.  The text is wrapped as the single field of an object so
-    a parse failure anywhere shows up in the corrupt-record column."""
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    """A struct of the decoded value as the only item of ``v``, the corrupt-record text
+    and the outer-shape test.  The text is wrapped as a list in an object, so a parse failure
+    anywhere, or more text behind the value, shows up in the corrupt-record column or in ``v``."""
+    wrapped = F.concat(F.lit('{"v":['), text, F.lit("]}"))
     schema = T.StructType([
-        T.StructField("v", value_type, True), T.StructField(_CORRUPT, T.StringType(), True),
+        T.StructField("v", T.ArrayType(value_type), True), T.StructField(_CORRUPT, T.StringType(), True),
     ])
     shape = text.startswith(opener)
     # Text of the wrong outer shape is never parsed: a failed parse is costly.
@@ -81,7 +97,8 @@ def _parse(text: Column, value_type: T.DataType, opener: str) -> Column:
 
 
 def _value(parsed: Column) -> Column:
-    return F.when(parsed["shape"] & parsed["p"][_CORRUPT].isNull(), parsed["p"]["v"])
+    one = parsed["p"][_CORRUPT].isNull() & (F.size(parsed["p"]["v"]) == 1)
+    return F.when(parsed["shape"] & one, F.get(parsed["p"]["v"], F.lit(0)))
 
 
 def names_of(arr: Column) -> Column:
@@ -102,7 +119,7 @@ def decode_nested_columns(df: DataFrame, records: dict[str, T.StructType],
     cols = list(records) + list(record_lists)
     if not cols:
         return df
-    staged = df.withColumns({c: F.ltrim(F.col(c)) for c in cols})
+    staged = df.withColumns({c: F.ltrim(F.col(c), F.lit(" \t\r\n")) for c in cols})
     staged = literal_to_json(staged, cols)
     parsed = {c: _parse(F.col(c), s, "{") for c, s in records.items()}
     parsed.update({c: _parse(F.col(c), T.ArrayType(s), "[") for c, s in record_lists.items()})

@@ -60,7 +60,3 @@ def exact_median(df: DataFrame, group: list[str], value: str, name: str = "media
                     .groupBy(*group).agg(F.median("_v").alias("_fb")))
     return (banded.join(fallback, on=group, how="left")
                   .select(*group, F.coalesce(F.col(name), F.col("_fb")).alias(name)))
-
-
-def null_safe_key(c: str) -> Column:
-    return F.col(c)

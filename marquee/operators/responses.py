@@ -31,34 +31,61 @@ EXTRACTED = "extracted"
 TOP_CAST = 5
 DIRECTOR_JOB = "Director"
 
-_CORRUPT = "_corrupt_record"
 # Strict JSON: a body is accepted only if a standard JSON parser accepts it.
-_STRICT = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+_ENCLOSED = T.StructType([
+    T.StructField("v", T.ArrayType(T.StructType([T.StructField("id", T.StringType())]))),
+    T.StructField("end", T.BooleanType()),
+])
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
+def _is_object(body: Column) -> Column:
+    """Whether ``body`` is one JSON object and nothing else.
+
+    The parser stops at the end of the first value, so the body is put into a list that
+    more text follows: anything behind the object breaks the list or lengthens it.
+    """
+    enclosed = F.from_json(F.concat(F.lit('{"v":['), body, F.lit('],"end":true}')), _ENCLOSED, _STRICT)
+    whole = F.exists(F.array(enclosed), lambda p: p["end"] & (F.size(p["v"]) == 1) & F.get(p["v"], 0).isNotNull())
+    return F.coalesce(whole, F.lit(False))
+
+
+def _untyped_text(t: T.DataType) -> T.DataType:
+    """``t`` with variants for text, which keep what type a JSON value had."""
+    if isinstance(t, T.StringType):
+        return T.VariantType()
+    if isinstance(t, T.ArrayType):
+        return T.ArrayType(_untyped_text(t.elementType))
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _untyped_text(f.dataType)) for f in t.fields])
+    return t
+
+
+def _typed_text(value: Column, t: T.DataType) -> Column:
+    """A value read with ``_untyped_text(t)`` as type ``t``; text is null where JSON had no string."""
+    if isinstance(t, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    if isinstance(t, T.ArrayType):
+        return F.transform(value, lambda x: _typed_text(x, t.elementType))
+    if isinstance(t, T.StructType):
+        fields = [_typed_text(value[f.name], f.dataType).alias(f.name) for f in t.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``doc`` (details or credits body, by endpoint) and ``valid``.
+    """Add ``valid``, and ``_details`` or ``_credits`` by endpoint, which only valid rows may use.
 
-    ``valid`` is true for status 200 with a body that is one JSON object.  A
-    body whose fields merely do not fit the declared types is still an
-    object; only those rows, and truly broken ones, pay for a second check.
+    ``valid`` is true for status 200 with a body that is one JSON object.  It does not read the
+    typed columns, so a filter on it never repeats their parsing.  Fields that are absent or do
+    not fit their declared type are null.
     """
-    body = F.col("body")
-    details = F.from_json(body, _with_corrupt(schemas.DETAILS), _STRICT)
-    credits = F.from_json(body, _with_corrupt(schemas.CREDITS), _STRICT)
-    shaped = (F.col("status_code") == 200) & body.isNotNull() & body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
-    staged = responses.withColumns({
-        "_details": F.when(shaped & (F.col("endpoint") == DETAILS), details),
-        "_credits": F.when(shaped & (F.col("endpoint") == CREDITS), credits),
-    })
-    doc_corrupt = F.coalesce(F.col("_details")[_CORRUPT], F.col("_credits")[_CORRUPT])
-    parsed_any = F.col("_details").isNotNull() | F.col("_credits").isNotNull()
-    valid = shaped & parsed_any & (doc_corrupt.isNull() | F.json_object_keys(body).isNotNull())
-    return staged.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    out = responses.withColumn("valid", F.coalesce(F.col("status_code") == 200, F.lit(False)) & _is_object(F.col("body")))
+    for name, endpoint, schema in (("_details", DETAILS, schemas.DETAILS), ("_credits", CREDITS, schemas.CREDITS)):
+        read = F.from_json("body", _untyped_text(schema), _STRICT)
+        out = out.withColumn(name, F.when((F.col("status_code") == 200) & (F.col("endpoint") == endpoint), read))
+        out = out.withColumn(name, _typed_text(F.col(name), schema))
+    return out
 
 
 def _details_struct(c: Column) -> Column:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee import schemas
 from marquee.operators.ordering import number_in_order
 from marquee.operators.ranking import MIN_BUDGET_MUSD, TOP_N, rank_films, with_metrics
 
@@ -75,6 +74,3 @@ def search_ranked_by_roi(df: DataFrame, genres: list[str] | None = None, cast: s
     """Search, then the n matches with the highest return on investment."""
     found = with_metrics(df.where(search_condition(genres, cast, director, min_rating)))
     return rank_films(found, "roi_percent", False, n, F.col("budget_musd") >= MIN_BUDGET_MUSD)
-
-
-CATALOGUE_COLUMNS = schemas.CLEAN_COLUMNS

@@ -96,3 +96,25 @@ def test_invalid_bodies(spark):
     parsed = {r["response_id"]: r for r in R.parse_details(df).collect()}
     assert sorted(parsed) == [0, 7]
     assert parsed[7]["id"] is None and parsed[7]["title"] == "B"
+
+
+def test_only_whole_json_objects_and_fitting_values_count(spark):
+    # Made-up bodies: text behind the object, single quotes, a spare brace, then values of other types.
+    bodies = ['{"id":1} {"id":2}', '{"id":1} x }', "{'id':1}", '{"id":1}}', '{"id":1},{"id":2}',
+              '{"id":1,"id":2}', ' {"title":5,"homepage":{"a":1},"popularity":"NaN","tagline":"t","budget":7,'
+              '"genres":[{"id":1,"name":2},{"id":2,"name":"\\u00e9"}]} ']
+    rows = [(i, i, 7, "details", 1, 200, None, None, None, 5, b) for i, b in enumerate(bodies)]
+    from marquee.schemas import API_RESPONSES
+    df = spark.createDataFrame(rows, API_RESPONSES)
+    assert sorted(r["response_id"] for r in R.invalid_documents(df).collect()) == [0, 1, 2, 3, 4]
+    parsed = {r["response_id"]: r for r in R.parse_details(df).collect()}
+    assert sorted(parsed) == [5, 6] and parsed[5]["id"] == 2
+    odd = parsed[6]
+    assert (odd["title"], odd["homepage"], odd["popularity"], odd["tagline"], odd["budget"]) == (None, None, None, "t", 7)
+    assert [tuple(g) for g in odd["genres"]] == [(1, None), (2, "\u00e9")]
+
+
+def test_each_body_is_parsed_once_behind_the_validity_filter(spark, data_root):
+    responses = read_table(spark, os.path.join(data_root, "odd"), "api_responses")
+    plan = R.parse_details(responses)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2, plan

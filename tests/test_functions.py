@@ -142,3 +142,14 @@ def test_exact_median_many_ties(spark):
     s = sorted(v for _, v in rows)
     expected = (s[(len(s) - 1) // 2] + s[len(s) // 2]) / 2
     assert exact_median(df, ["g"], "v", "m").collect()[0].m == expected
+
+
+def test_literals_with_escapes_control_characters_and_trailing_text(spark):
+    from marquee import schemas
+    from marquee.functions.nested import decode_nested_columns, names_columns
+    # Made-up literals; the last three hold more than one value or an unbalanced one.
+    texts = [r"[{'name': 'A\U0001f600B'}]", r"[{'name': 'C:\\Users'}]", "\t[{'name': 'a\tb'}]",
+             "[{'name': 'A'}], 'b': 2", "[{'name': 'A'}], []", "[{'name': 'A'}]]"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, g string")
+    out = names_columns(decode_nested_columns(df, {}, {"g": schemas.LANGUAGE}), ["g"]).orderBy("i").collect()
+    assert [r["g"] for r in out] == [["A\U0001f600B"], ["C:\\Users"], ["a\tb"], None, None, None]
