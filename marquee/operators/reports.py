@@ -138,6 +138,27 @@ def top_collections_by_roi(df: DataFrame, min_films: int = 2) -> DataFrame:
     return number_in_order(medians, order, "rank").select("rank", "franchise", "movie_count", "median_roi_percent")
 
 
+def sequel_performance(df: DataFrame) -> DataFrame:
+    """Each dated franchise film with its change in revenue and rating from the film before it.
+
+    Films are numbered in one global order of franchise, date and id, and meet the film one
+    number below.  No franchise is gathered in one task, however many films it has.
+    """
+    films = df.where(F.col("belongs_to_collection").isNotNull() & F.col("release_date").isNotNull()).select(
+        F.col("belongs_to_collection").alias("franchise"), "id", "title", "release_date", "revenue_musd", "vote_average")
+    placed = number_in_order(films, [F.asc("franchise"), F.asc("release_date"), F.asc("id")], "place")
+    starts = placed.groupBy("franchise").agg(F.min("place").alias("start"))
+    before = placed.select((F.col("place") + 1).alias("place"), F.col("franchise").alias("_franchise"),
+                           F.col("revenue_musd").alias("_revenue"), F.col("vote_average").alias("_rating"))
+    both = placed.join(starts, "franchise").join(before, "place", "left")
+    same = F.col("franchise") == F.col("_franchise")
+    change = (F.col("revenue_musd") - F.col("_revenue")) / F.col("_revenue") * 100
+    return both.select(
+        "franchise", (F.col("place") - F.col("start") + 1).cast("int").alias("instalment"), "id", "title",
+        "release_date", "revenue_musd", F.when(same & (F.col("_revenue") > 0), change).alias("revenue_change_percent"),
+        F.when(same, F.col("vote_average") - F.col("_rating")).alias("rating_change"))
+
+
 def top_actors(df: DataFrame, n: int = TOP_N) -> DataFrame:
     """The n actors (first five billed names per film) with the highest total revenue."""
     return _people_report(df, "cast", "actor", n)
@@ -304,7 +325,8 @@ def approx_distinct_names(df: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 __all__ = [
     "FRANCHISE", "STANDALONE", "franchise_vs_standalone", "approx_franchise_roi_median", "top_franchises",
-    "top_directors", "director_yearly_output", "top_collections_by_roi", "top_actors", "top_companies", "country_revenue_report", "top_films_per_genre",
+    "top_directors", "director_yearly_output", "top_collections_by_roi", "sequel_performance", "top_actors",
+    "top_companies", "country_revenue_report", "top_films_per_genre",
     "yearly_trends", "genre_yearly_trends", "franchise_yearly_trends", "language_report",
     "summary_statistics", "roi_by_genre", "popularity_trend", "approx_distinct_names", "explode_column",
 ]

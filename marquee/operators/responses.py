@@ -246,6 +246,25 @@ def outcomes_from_state(requests: DataFrame, state: DataFrame) -> DataFrame:
     return per_request.groupBy("run_id", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("requests"))
 
 
+def run_durations(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per run: first request, last landed response, the time between, and the share spent waiting.
+
+    Attempt n > 1 waited 2^(n-2) seconds.  Responses are summed up per request before they
+    meet the runs.  Runs without responses have null times and no waits; the share is null
+    unless time passed.
+    """
+    attempts = distinct_attempts(responses.select("response_id", "request_id", "attempt", "landed_at"))
+    waited = F.when(F.col("attempt") > 1, F.pow(F.lit(2.0), F.col("attempt") - 2)).otherwise(0.0)
+    landed = attempts.groupBy("request_id").agg(F.max("landed_at").alias("landed_at"), F.sum(waited).alias("waited"))
+    runs = requests.select("request_id", "run_id", "requested_at").join(landed, "request_id", "left").groupBy("run_id").agg(
+        F.min("requested_at").alias("started_at"), F.max("landed_at").alias("last_landed_at"),
+        F.coalesce(F.sum("waited"), F.lit(0.0)).alias("retry_wait_seconds"))
+    wall = F.expr("timestampdiff(MICROSECOND, started_at, last_landed_at)") / 1e6
+    share = F.when(F.col("wall_seconds") > 0, F.col("retry_wait_seconds") / F.col("wall_seconds"))
+    return runs.withColumn("wall_seconds", wall).select(
+        "run_id", "started_at", "last_landed_at", "wall_seconds", "retry_wait_seconds", share.alias("retry_wait_share"))
+
+
 def resume_extract(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Endpoints still to fetch, with the attempt number a restart continues at."""
     return resume_from_state(requests, request_state(responses))

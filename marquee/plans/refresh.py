@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
 from marquee.operators import catalogue as cat
-from marquee.operators import cleaning
+from marquee.operators import cleaning, history
 from marquee.plans.extract import run_extract
 from marquee.sources import versioned
 
@@ -47,3 +47,11 @@ def refresh_from_fetches(spark: SparkSession, requests_path: str, responses_path
     raw = spark.read.parquet(raw_path)
     cleaning.clean_films(raw, keys=cleaning.EXTRACT_KEYS).write.mode("overwrite").parquet(clean_path)
     return merge_into_catalogue(spark, spark.read.parquet(clean_path), catalogue_path, out_root)
+
+
+def apply_refreshes(catalogue: DataFrame, refreshes: DataFrame, out_root: str) -> DataFrame:
+    """Write the catalogue after all refreshes and what each of them changed; returns the changes."""
+    spark = catalogue.sparkSession
+    versioned.write_version(history.latest_catalogue(catalogue, refreshes), os.path.join(out_root, "catalogue"))
+    return spark.read.parquet(versioned.write_version(
+        history.catalogue_changes(catalogue, refreshes), os.path.join(out_root, "changes")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee import schemas
 from marquee.operators import charts, cleaning, ranking, reports, search
 from marquee.sources.tables import read_table
 
@@ -200,7 +201,14 @@ def franchise_metrics_long(spark, base_dir):
 # Cleaning -------------------------------------------------------------------
 
 def clean_films(spark, base_dir):
-    return cleaning.clean_films(_raw(spark, base_dir))
+    """Write the clean film table and the audit counts, and return the table."""
+    import os
+    from marquee.plans.clean import run_clean
+    from marquee.sources.tables import table_path
+    root = _out(spark, "clean")
+    clean_path = os.path.join(root, "clean_films")
+    run_clean(spark, table_path(base_dir, "film_raw"), clean_path, os.path.join(root, "cleaning_audit"))
+    return spark.read.schema(schemas.CLEAN_FILMS).parquet(clean_path)
 
 
 def cleaning_audit(spark, base_dir):
@@ -240,8 +248,12 @@ def credit_summary(spark, base_dir):
 
 
 def invalid_documents(spark, base_dir):
+    """Write unusable responses with their bodies to a quarantine table, and list them."""
     from marquee.operators import responses
-    return responses.invalid_documents(_responses(spark, base_dir)).drop("body")
+    bad = responses.invalid_documents(_responses(spark, base_dir))
+    path = _out(spark, "quarantine")
+    bad.write.parquet(path)
+    return spark.read.schema(bad.schema).parquet(path).drop("body")
 
 
 def fetch_attempt_report(spark, base_dir):
@@ -250,8 +262,15 @@ def fetch_attempt_report(spark, base_dir):
 
 
 def extract_films(spark, base_dir):
-    from marquee.operators import responses
-    return responses.extract_films(_requests(spark, base_dir), _responses(spark, base_dir))
+    """Write the raw film table, the quarantine and the outcome counts, and return the raw table."""
+    import os
+    from marquee.plans.extract import run_extract
+    from marquee.sources.tables import table_path
+    root = _out(spark, "extract")
+    raw_path = os.path.join(root, "raw_films")
+    run_extract(spark, table_path(base_dir, "fetch_requests"), table_path(base_dir, "api_responses"), raw_path,
+                os.path.join(root, "quarantine"), os.path.join(root, "outcomes"))
+    return spark.read.parquet(raw_path)
 
 
 def extract_outcomes(spark, base_dir):
@@ -264,6 +283,26 @@ def resume_extract(spark, base_dir):
     return responses.resume_extract(_requests(spark, base_dir), _responses(spark, base_dir))
 
 
+def run_durations(spark, base_dir):
+    from marquee.operators import responses
+    return responses.run_durations(_requests(spark, base_dir), _responses(spark, base_dir))
+
+
+def sequel_performance(spark, base_dir):
+    return reports.sequel_performance(_catalogue(spark, base_dir))
+
+
+def film_history(spark, base_dir):
+    from marquee.operators.history import film_history as history
+    return history(_catalogue(spark, base_dir), read_table(spark, base_dir, "film_refreshes"))
+
+
+def catalogue_changes(spark, base_dir):
+    from marquee.plans.refresh import apply_refreshes
+    return apply_refreshes(_catalogue(spark, base_dir), read_table(spark, base_dir, "film_refreshes"),
+                           _out(spark, "refreshed"))
+
+
 def top_collections_by_roi(spark, base_dir):
     return reports.top_collections_by_roi(_catalogue(spark, base_dir))
 
@@ -356,7 +395,6 @@ def stream_fetch_attempt_report(spark, base_dir):
 
 def stream_clean_films(spark, base_dir):
     import os
-    from marquee import schemas
     from marquee.streaming.common import run_to_end
     from marquee.streaming.extraction import read_result
     from marquee.streaming.films import clean_films_stream
