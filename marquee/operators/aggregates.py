@@ -2,61 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rank accuracy of the first, approximate pass: its quantiles are within
-# k / ACCURACY ranks of the truth, so the band around the median holds about
-# 8 * k / ACCURACY values.
-ACCURACY = 10_000
-_BAND = 4.0 / ACCURACY
+from marquee.operators.ordering import number_in_order
 
 
-def exact_median(df: DataFrame, group: list[str], value: str, name: str = "median",
-                 few_groups: bool = False) -> DataFrame:
+def exact_median(df: DataFrame, group: list[str], value: str, name: str = "median") -> DataFrame:
     """Exact median of non-null ``value`` per group (mean of the two middle
     values for an even count); groups without values are absent.
 
-    1. Per group: count k and an approximate quantile band [lo, hi] around the
-       median (mergeable sketches, partial aggregation).
-    2. Per group: the exact number of values below lo, and the distinct
-       values inside the band with their counts (partial aggregation again).
-    3. Running counts over the band give the values at ranks floor((k+1)/2)
-       and ceil((k+1)/2).
-    A group whose band misses a middle rank (the sketch bound failed) falls
-    back to Spark's exact median for that group only.  No step gathers a
-    group's values into one task unless that fallback is taken.
-
-    ``few_groups`` says the number of groups is fixed and small (such as two
-    types), so the per-group band table is broadcast and the values never
-    shuffle on the group key; otherwise adaptive execution chooses, and splits
-    a skewed group's partition when it joins.
+    All values are numbered in one global order of group and value, a range-partitioned sort
+    that splits a large group over many tasks.  A group's first number and its count, combined
+    before they are shuffled, tell the numbers of its middle values, which are then looked up.
     """
-    vals = df.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    stats = vals.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_k"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - _BAND), min(1.0, 0.5 + _BAND)], ACCURACY).alias("_q"),
-    ).select(*group, "_k", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    tagged = vals.join(F.broadcast(stats) if few_groups else stats, on=group, how="inner")
-    below = F.col("_v") < F.col("_lo")
-    inside = ~below & (F.col("_v") <= F.col("_hi"))
-    counted = (tagged.where(below | inside)
-                     .groupBy(*group, "_k", below.alias("_below"), F.when(inside, F.col("_v")).alias("_bv"))
-                     .agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy(*group).orderBy(F.col("_below").desc(), F.col("_bv").asc_nulls_first())
-    running = counted.withColumn("_cum", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    r1 = F.floor((F.col("_k") + 1) / 2)
-    r2 = F.ceil((F.col("_k") + 1) / 2)
-    picked = running.groupBy(*group).agg(
-        F.first("_k").alias("_k"),
-        F.coalesce(F.max(F.when(F.col("_below"), F.col("_cum"))), F.lit(0)).alias("_nbelow"),
-        F.min(F.when(~F.col("_below") & (F.col("_cum") >= r1), F.col("_bv"))).alias("_m1"),
-        F.min(F.when(~F.col("_below") & (F.col("_cum") >= r2), F.col("_bv"))).alias("_m2"),
-    )
-    ok = (F.col("_nbelow") < r1) & F.col("_m1").isNotNull() & F.col("_m2").isNotNull()
-    banded = picked.select(*group, F.when(ok, (F.col("_m1") + F.col("_m2")) / 2).alias(name), ok.alias("_ok"))
-    missed = banded.where(~F.col("_ok")).select(*group)
-    fallback = (vals.join(missed, on=group, how="left_semi")
-                    .groupBy(*group).agg(F.median("_v").alias("_fb")))
-    return (banded.join(fallback, on=group, how="left")
-                  .select(*group, F.coalesce(F.col(name), F.col("_fb")).alias(name)))
+    values = df.select(*group, F.col(value).alias("_value")).where(F.col("_value").isNotNull())
+    placed = number_in_order(values, [*[F.asc(c) for c in group], F.asc("_value")], "_place")
+    spans = placed.groupBy(*group).agg(F.min("_place").alias("_start"), F.count(F.lit(1)).alias("_count"))
+    middle = spans.select(*group, F.explode(F.array(
+        F.col("_start") + F.floor((F.col("_count") - 1) / 2),
+        F.col("_start") + F.floor(F.col("_count") / 2))).alias("_place"))
+    return middle.join(placed.select("_place", "_value"), "_place").groupBy(*group).agg(F.avg("_value").alias(name))

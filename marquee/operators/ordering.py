@@ -33,7 +33,7 @@ def number_in_order(df: DataFrame, order: list[Column], name: str = "position")
     )
     local = F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.coalesce(F.col("_offset"), F.lit(0)) + local + 1).cast("int"))
+        name, F.coalesce(F.col("_offset"), F.lit(0)) + local + 1)
     # The broadcast join streams the sorted partitions in order, so the rows
     # come out already in position order.
     return numbered.drop("_part", "_row", "_offset")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.metrics import profit, roi
-from marquee.operators.ordering import number_top
+from marquee.operators.ordering import number_top, number_top_per_group
 
 # Columns every ranking returns, after its rank.
 RANKING_COLUMNS = (
@@ -100,10 +100,19 @@ def ranking_projection(df: DataFrame) -> DataFrame:
 
 
 def all_rankings(df: DataFrame, n: int = TOP_N) -> DataFrame:
-    """All twelve rankings in one table, labelled by category."""
+    """All twelve rankings in one table, labelled by category.
+
+    One scan: each film is repeated for the categories it qualifies for, and every task
+    keeps the first ``n`` of each category before any row is shuffled.
+    """
+    entries = []
+    for name, r in RANKINGS.items():
+        value = F.col(r.column).cast("double")
+        entry = F.struct(F.lit(name).alias("category"), (value if r.ascending else F.lit(None).cast("double")).alias("low"),
+                         (F.lit(None).cast("double") if r.ascending else value).alias("high"))
+        qualifies = value.isNotNull() & (r.predicate() if r.predicate else F.lit(True))
+        entries.append(F.when(qualifies, entry))
     films = ranking_projection(df)
-    parts = [ranking(films, name, n).select(F.lit(name).alias("category"), "*") for name in RANKINGS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    entered = films.select("*", F.explode(F.array_compact(F.array(*entries))).alias("_entry")).select("*", "_entry.*")
+    top = number_top_per_group(entered, ["category"], [F.asc("low"), F.desc("high"), F.asc("id")], n, "rank")
+    return top.select("category", "rank", *[c for c in RANKING_COLUMNS if c in films.columns and c != "rank"])

@@ -15,6 +15,7 @@ from marquee.functions.metrics import FRANCHISE, STANDALONE, franchise_type, roi
 from marquee.functions.numbers import round2, sum0
 from marquee.functions.text import split_literal, split_names, strip_ws
 from marquee.operators.aggregates import exact_median
+from marquee.operators.names import explode_names
 from marquee.operators.ordering import number_in_order, number_top, number_top_per_group
 from marquee.operators.ranking import TOP_N
 
@@ -55,7 +56,7 @@ def franchise_vs_standalone(df: DataFrame) -> DataFrame:
         F.avg("vote_average").alias("vote_average"),
         F.count(F.lit(1)).alias("movie_count"),
     )
-    medians = exact_median(typed, ["type"], "roi_percent", "roi_percent", few_groups=True)
+    medians = exact_median(typed, ["type"], "roi_percent", "roi_percent")
     out = means.join(medians, "type", "left").select(
         "type", "revenue_musd", "roi_percent", "budget_musd", "popularity", "vote_average", "movie_count")
     return _round_cols(out, ["revenue_musd", "roi_percent", "budget_musd", "popularity", "vote_average"]) \
@@ -131,11 +132,12 @@ def top_collections_by_roi(df: DataFrame, min_films: int = 2) -> DataFrame:
     """Franchises by median return on investment, of those with ``min_films`` films that have one."""
     films = df.where(F.col("belongs_to_collection").isNotNull()).select(
         F.col("belongs_to_collection").alias("franchise"), roi().alias("roi_percent"))
-    medians = (films.where(F.col("roi_percent").isNotNull()).groupBy("franchise")
-               .agg(F.count(F.lit(1)).alias("movie_count"), F.median("roi_percent").alias("median_roi_percent"))
-               .where(F.col("movie_count") >= min_films))
+    counts = (films.where(F.col("roi_percent").isNotNull()).groupBy("franchise")
+              .agg(F.count(F.lit(1)).alias("movie_count")).where(F.col("movie_count") >= min_films))
+    medians = counts.join(exact_median(films, ["franchise"], "roi_percent", "median_roi_percent"), "franchise")
     order = [F.desc("median_roi_percent"), F.asc("franchise")]
-    return number_in_order(medians, order, "rank").select("rank", "franchise", "movie_count", "median_roi_percent")
+    return number_in_order(medians, order, "rank").select(
+        F.col("rank").cast("int").alias("rank"), "franchise", "movie_count", "median_roi_percent")
 
 
 def sequel_performance(df: DataFrame) -> DataFrame:
@@ -307,20 +309,14 @@ def popularity_trend(df: DataFrame, points: int = 100) -> DataFrame:
     )
 
 
-def approx_distinct_names(df: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct names per list column (HyperLogLog++ sketches).
+def approx_distinct_names(df: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Estimated distinct names per list column, from one scan.
 
-    The default relative error of 0.5% uses 2^16 registers (about 48 KB per
-    attribute and task), which keeps register collisions rare enough that a
-    few dozen names are still counted within 5%.
+    HyperLogLog sketches of 2^14 registers have a relative error of about 0.8%, and count
+    a few dozen names exactly.
     """
-    from marquee.schemas import LIST_COLUMNS
-    stacked = None
-    for c in LIST_COLUMNS:
-        part = explode_column(df, c, "name", []).select(F.lit(c).alias("attribute"), "name")
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked.groupBy("attribute").agg(
-        F.approx_count_distinct("name", rsd).cast("bigint").alias("distinct_names"))
+    return explode_names(df).groupBy("attribute").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_registers)).alias("distinct_names"))
 
 
 __all__ = [

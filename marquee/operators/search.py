@@ -54,8 +54,7 @@ def search_films(df: DataFrame, genres: list[str] | tuple[str, ...] | None = Non
         order.append(key.asc_nulls_last() if ascending else key.desc_nulls_last())
     order.append(F.col("id").asc())
     numbered = number_in_order(found, order, "position")
-    cols = [c for c in df.columns]
-    return numbered.select("position", *cols)
+    return numbered.select(F.col("position").cast("int").alias("position"), *df.columns)
 
 
 def search_genres_cast(df: DataFrame, actor: str, genres: tuple[str, ...] = SCI_FI_ACTION) -> DataFrame:
