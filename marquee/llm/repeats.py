@@ -10,13 +10,14 @@ text many times over, so the search narrows in steps, none of which can miss a r
    suffix tree) tell which windows are equal.  The text before the anchor is compared alike.
 3. An anchor with more suffixes than a group may hold is extended to the longest prefix, the
    whole window.  Windows that share it are repeats by that alone, so they are counted
-   instead of gathered, whole runs of them at a time.
+   instead of gathered, whole stretches of text at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ _CHUNK = 1 << 20
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_PIECE = "a:long,b:long,core:long,start:long,windows:array<struct<a:long,b:long>>"
+#: One in so many anchors ends a stretch of runs.
+_STRETCH = 16
 _power_tables: dict[int, np.ndarray] = {}
 
 
@@ -87,6 +91,11 @@ class Windows:
     anchor: int
     words: bool
 
+    @property
+    def piece(self) -> int:
+        """Windows in a piece of a run: about as many as a run has pieces."""
+        return isqrt(self.size - self.anchor + 1)
+
     def codes(self, text: bytes) -> np.ndarray:
         return word_codes(text) if self.words else _BYTE[np.frombuffer(text, np.uint8)]
 
@@ -143,34 +152,45 @@ def repeated_spans(texts: DataFrame, windows: Windows, later_only: bool = False,
         f"anchor long, id {id_type}, key long, start long, starts int, before int, part binary")
         .repartition("anchor").sortWithinPartitions("anchor"))
     found = suffixes.mapInArrow(_per_group(windows, later_only), "key long, lo long, hi long")
+    run = f"a:long,b:long,start:long,n:int,pieces:array<struct<{_PIECE}>>"
     counted = _frequent_spans(save(located.where("size(frequent) > 0").mapInArrow(
-        _per_batch(_runs_of_windows, windows),
-        f"a long, b long, id {id_type}, key long, start long, windows array<struct<a:long,b:long>>"),
-        "frequent-runs"), windows.size, later_only)
+        _per_batch(_stretches, windows),
+        f"a long, b long, id {id_type}, key long, start long, n int, runs array<struct<{run}>>"),
+        "frequent-stretches"), windows.size, later_only)
     return found.union(counted).groupBy("key").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
 
 
-def _frequent_spans(runs: DataFrame, size: int, later_only: bool) -> DataFrame:
-    """``(key, lo, hi)`` of repeated windows in ``runs`` whose anchors are too frequent for a group.
+def _frequent_spans(stretches: DataFrame, size: int, later_only: bool) -> DataFrame:
+    """``(key, lo, hi)`` of repeated windows whose anchors are too frequent for a group.
 
-    Equal runs are counted first: they are repeats as a whole.  Single windows are then
-    compared between one run of each kind, so thousands of copies cost no more than one.
+    Equal stretches of text are repeats as a whole.  One stretch of each kind is then taken apart
+    into runs of windows with one anchor, those into pieces, and each level is compared alike.
+    All windows of a piece hold its core, so only pieces whose core recurs are taken apart into
+    single windows: thousands of copies, or of texts around one phrase, list few.
     """
+    long, one = _copies(stretches, size, later_only, "stretches")
+    runs = save(one.select("id", "key", F.inline("runs")), "frequent-runs")
+    whole, one = _copies(runs, size, later_only, "runs")
+    pieces = save(one.select("id", "key", F.inline("pieces")), "frequent-pieces")
+    parts, one = _copies(pieces.withColumn("n", F.size("windows")), size, later_only, "pieces")
+    cores = save(one.groupBy("core").count().where("count > 1").select("core"), "recurring-cores")
+    windows = save(one.join(cores, "core", "left_semi")
+                   .select("id", "key", "start", F.posexplode("windows").alias("nth", "window"))
+                   .select("id", "key", (F.col("start") + F.col("nth")).alias("start"), F.lit(1).alias("n"), "window.*"),
+                   "frequent-windows")
+    return long.union(whole).union(parts).union(_copies(windows, size, later_only, "windows")[0])
+
+
+def _copies(rows: DataFrame, size: int, later_only: bool, name: str) -> tuple[DataFrame, DataFrame]:
+    """The spans of rows of ``n`` windows that are equal in ``(a, b)``, and the first row of each kind."""
     place = F.struct("id", "key", "start")
-    kinds = save(runs.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")), "kinds-of-runs")
-    copies = runs.join(kinds.where("first != last"), ["a", "b"])
-    if later_only:
-        copies = copies.where(place != F.col("first"))
-    one = runs.withColumn("first", place).join(kinds.select("a", "b", "first"), ["a", "b", "first"], "left_semi")
-    one = save(one.select("id", "key", "start", F.posexplode("windows").alias("nth", "window"))
-               .select("window", "id", "key", (F.col("start") + F.col("nth")).alias("start")), "frequent-windows")
-    seen = save(one.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("first != last"), "repeated-windows")
-    single = one.join(seen, "window")
-    if later_only:
-        single = single.where(place != F.col("first"))
-    return (copies.select("key", F.col("start").alias("lo"), (F.col("start") + F.size("windows") - 1 + size).alias("hi"))
-            .union(single.select("key", "start", F.col("start") + size)))
+    repeated = save(rows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                    .where("first != last").drop("last"), f"repeated-{name}")
+    marked = rows.join(repeated, ["a", "b"], "left")
+    is_first = place == F.col("first")
+    copies = marked.where(~is_first if later_only else F.col("first").isNotNull())
+    return (copies.select("key", F.col("start").alias("lo"), (F.col("start") + F.col("n") - 1 + size).alias("hi")),
+            marked.where(F.col("first").isNull() | is_first).drop("first"))
 
 
 def merge_spans(spans: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
@@ -235,24 +255,49 @@ def _suffixes(windows: Windows, batch: pa.RecordBatch, row: int, text: bytes, co
                 "part": pa.array(windows.cut(text, first, first + starts + windows.size - 1), pa.binary())})
 
 
-def _runs_of_windows(windows: Windows, batch: pa.RecordBatch, row: int, text: bytes, codes: np.ndarray):
+def _stretches(windows: Windows, batch: pa.RecordBatch, row: int, text: bytes, codes: np.ndarray):
     known = batch["frequent"][row].values.to_numpy()
-    for anchor, first, starts, _ in windows.runs(codes):
+    width = windows.piece
+    for anchor, first, starts, anchor_at in windows.runs(codes):
         keep = np.isin(anchor, known)
-        first, starts = first[keep], starts[keep]
+        anchor, first, starts, anchor_at = anchor[keep], first[keep], starts[keep], anchor_at[keep]
         if len(first):
             ends = np.cumsum(starts)
-            place = np.repeat(first - ends + starts, starts) + np.arange(ends[-1])
+            run = np.repeat(np.arange(len(first)), starts)
+            place = (first - ends + starts)[run] + np.arange(ends[-1])
             lo = int(place[0])
             part = codes[lo:int(place[-1]) + windows.size]
             hashes = [_rolling(part, windows.size, base)[place - lo] for base in (_BASE, _BASE2)]
-            # The first and the last window of a run together hold all of its text.
-            a, b = (_mix(h[ends - starts] * U(3) + h[ends - 1] * U(5) + starts.astype(U)).view(np.int64)
-                    for h in hashes)
-            pairs = pa.StructArray.from_arrays([h.view(np.int64) for h in hashes], ["a", "b"])
+            # Pieces are counted from the anchor, so equal windows lie in pieces with equal cores.
+            nth = (anchor_at[run] - place) // width
+            head = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (nth[1:] != nth[:-1])])
+            tail = np.r_[head[1:], len(place)]
+            core = _rolling(part, windows.size - width + 1)[anchor_at[run[head]] - nth[head] * width - lo]
+            single = pa.StructArray.from_arrays([h.view(np.int64) for h in hashes], ["a", "b"])
+            pieces = pa.StructArray.from_arrays(
+                [*_whole(hashes, head, tail), core.view(np.int64), place[head],
+                 pa.ListArray.from_arrays(np.r_[0, tail].astype(np.int32), single)],
+                ["a", "b", "core", "start", "windows"])
+            whole = _whole(hashes, ends - starts, ends)
+            runs = pa.StructArray.from_arrays(
+                [*whole, first, starts.astype(np.int32),
+                 pa.ListArray.from_arrays(np.r_[0, np.searchsorted(head, ends)].astype(np.int32), pieces)],
+                ["a", "b", "start", "n", "pieces"])
+            # Anchors say where stretches end, so copies are divided alike wherever they start.
+            new = np.flatnonzero(np.r_[True, (first[1:] != first[:-1] + starts[:-1])
+                                       | ((anchor[:-1].view(U) >> U(24)) % U(_STRETCH) == 0)])
+            nth_run = np.arange(len(first)) - np.repeat(new, np.diff(new, append=len(first)))
+            a, b = (_mix(np.add.reduceat(h.view(U) * _powers(_BASE, len(first))[nth_run], new)).view(np.int64)
+                    for h in whole)
             yield pa.record_batch({
                 "a": a, "b": b, "id": _same(batch["id"][row], len(a)), "key": _same(batch["key"][row], len(a)),
-                "start": first, "windows": pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), pairs)})
+                "start": first[new], "n": np.add.reduceat(starts, new).astype(np.int32),
+                "runs": pa.ListArray.from_arrays(np.r_[new, len(first)].astype(np.int32), runs)})
+
+
+def _whole(hashes: list[np.ndarray], head: np.ndarray, tail: np.ndarray) -> list[np.ndarray]:
+    """Two hashes of the text of windows ``head[i]`` up to ``tail[i]``: the first and last hold all of it."""
+    return [_mix(h[head] * U(3) + h[tail - 1] * U(5) + (tail - head).astype(U)).view(np.int64) for h in hashes]
 
 
 def _per_group(windows: Windows, later_only: bool, rows: int = 8192) -> Callable:

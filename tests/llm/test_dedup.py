@@ -26,7 +26,7 @@ def rows():
         at = draw.randrange(100)
         own = [draw.choice(words) for _ in range(draw.randrange(40))]
         out.append((i, " ".join(own) + "\n " + "  ".join(draw.choice(shared)[at:at + draw.randrange(60)]) + "\té"))
-    return out
+    return out + [(i + 100, out[i][1]) for i in range(30)]
 
 
 @pytest.fixture(scope="module")
@@ -65,9 +65,10 @@ def test_repeated_bytes(docs, rows, keep_first):
 
 
 @pytest.mark.parametrize("later_only", [True, False])
-def test_frequent_groups_are_counted_alike(docs, later_only):
+@pytest.mark.parametrize("windows", [Windows(12, 4, True), Windows(40, 10, False)])
+def test_frequent_groups_are_counted_alike(docs, windows, later_only):
     found = [{r.key: tuple(x.tolist() for x in merge_spans([s.asDict() for s in r.spans])) for r in repeated_spans(
-        keyed(docs, "doc_id", "text"), Windows(12, 4, True), later_only, group_rows=n).collect()} for n in (1, 4000)]
+        keyed(docs, "doc_id", "text"), windows, later_only, group_rows=n).collect()} for n in (1, 4000)]
     assert found[0] == found[1] and found[0]
 
 
