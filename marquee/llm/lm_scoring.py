@@ -1,199 +1,166 @@
-"""Score texts with a probabilistic suffix tree over words."""
+"""Score texts with a probabilistic suffix tree over words.
+
+The tree is a Spark table.  Each sequence of words in it carries what it adds to a text's log
+probability wherever it occurs, so a text's score is a sum over its sequences, found by one join.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.common import save
-from marquee.llm.repeats import word_codes
+from marquee.llm.repeats import U, _mix, word_codes
 
 #: The code of the token that ends every text.
-END = np.uint64(1)
+END = 1
+_FACTOR = U(0x9E3779B97F4A7C15)
+#: Texts whose sequences are counted at once.
+_TEXTS = 2000
 
 
-def _tokens(text: str | None) -> np.ndarray:
-    return np.append(word_codes((text or "").encode().lower()), END).view(np.int64)
+def _joined(context: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Codes of sequences, from those of all their words but the last and of all but the first."""
+    return _mix(context * _FACTOR + rest)
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted value in sorted ``keys``, -1 where it is absent."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+def sequence_codes(text: str | None, depth: int) -> list[np.ndarray]:
+    """Codes of the sequences of 1, 2, ... ``depth`` + 1 tokens that start at each token."""
+    codes = [np.append(word_codes((text or "").encode().lower()), U(END))]
+    for _ in range(depth):
+        codes.append(_joined(codes[-1][:-1], codes[-1][1:]))
+    return codes
 
 
 @dataclass
 class SuffixTree:
-    """Frequent words, and per context length the retained contexts and what follows them.
+    """What was learned from ``tokens`` tokens, ``distinct`` of them different.
 
-    ``words`` are sorted codes; ``base`` their log10 probabilities without context.  In
-    ``levels[n]``, ``context`` holds all frequent sequences of n+1 words as numbers, ``spare``
-    the log10 share that each leaves to shorter contexts (0 if it was not retained), ``pair``
-    the sequences of n+2 words that a retained context predicts, and ``chance`` their log10
-    probabilities.
+    ``table`` has a row for each ``code`` of a word or sequence: ``base``, for words only, is the
+    log10 of their count plus one; ``gain`` is what the last word's log10 probability gains by
+    the words before it, and ``spare`` what the next word's changes by if it is not among those
+    that the sequence predicts (``gain`` makes up for it where it is).
     """
 
     tokens: int
     distinct: int
-    words: np.ndarray
-    base: np.ndarray
-    levels: list[dict[str, np.ndarray]] = field(default_factory=list)
-
-    def score(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of each token: its place among the frequent words, and its log10 probability after
-        the longest retained context; for a rarer word, that without its own base probability."""
-        word = _find(self.words, codes)
-        total = np.where(word >= 0, self.base[word] if len(self.words) else 0.0, 0.0)
-        context = np.append(-1, word[:-1])
-        for level in self.levels:
-            known = context >= 0
-            total[known] += level["spare"][context[known]]
-            sequence = np.where(known & (word >= 0), context * len(self.words) + word, -1)
-            hit = _find(level["pair"], sequence)
-            total[hit >= 0] = level["chance"][hit[hit >= 0]]
-            context = np.append(-1, _find(level["all"], sequence)[:-1])
-        return word, total
-
-
-def train_suffix_tree(docs: DataFrame, text_col: str = "text", share: float = 1e-6, depth: int = 2,
-                      divergence: float = 0.02, discount: float = 0.5) -> tuple[SuffixTree, DataFrame]:
-    """Learn from whole texts; returns the tree and the table ``(code, n)`` of all token counts.
-
-    A sequence enters the tree if it makes up at least ``share`` of all tokens and occurs twice,
-    so that the tree has at most ``1 / share`` sequences of each length however large the corpus
-    is.  A context of up to ``depth`` words is retained if its next-word distribution diverges
-    from that of the next shorter one by at least ``divergence`` (in nats).  Distributions are
-    smoothed: each count gives ``discount`` to the shorter context, the shortest adds one to
-    every word's count and keeps a share for unseen words.
-    """
-    texts = docs.select(F.col(text_col).alias("text"))
-    counts = save(_counted(texts, _tokens), "token-counts")
-    total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
-    tokens, least = total["tokens"] or 0, max(2, int(np.ceil((total["tokens"] or 0) * share)))
-    words, n = _frequent(counts, least)
-    base = (n + 1) / (tokens + total["distinct"] + 1)
-    tree = SuffixTree(tokens, total["distinct"], words, np.log10(base))
-    known, known_n = words, n
-    for length in range(depth):
-        sequences, n = _frequent(_counted(texts, _sequences(tree)), least)
-        context, word = sequences // max(len(words), 1), sequences % max(len(words), 1)
-        below = _after_shorter_context(tree, sequences)
-        given = np.bincount(context, n - discount, len(known)) / np.maximum(known_n, 1)
-        chance = (n - discount) / np.maximum(known_n[context], 1) + (1 - given[context]) * below
-        gain = np.bincount(context, n / np.maximum(known_n[context], 1) * np.log(chance / below), len(known))
-        kept = gain >= divergence
-        level = {"spare": np.where(kept, np.log10(1 - given), 0.0), "pair": sequences[kept[context]],
-                 "chance": np.log10(chance[kept[context]]), "all": sequences}
-        tree.levels.append(level)
-        known, known_n = sequences, n
-    return tree, counts
-
-
-def _after_shorter_context(tree: SuffixTree, sequences: np.ndarray) -> np.ndarray:
-    """The probability of each sequence's last word after the others without the first."""
-    rest, size, parts = sequences, max(len(tree.words), 1), []
-    for level in [*reversed(tree.levels), None]:
-        parts.append(rest % size)
-        rest = rest // size if level is None else level["all"][rest // size]
-    codes = np.zeros((len(sequences), len(parts) + 1), np.int64)
-    codes[:, 1:] = tree.words[np.array(parts[::-1], int).T] if len(sequences) else 0
-    return 10 ** tree.score(codes.ravel())[1].reshape(codes.shape)[:, -1]
-
-
-def _frequent(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and counts of at least ``least``, sorted by code; their number is bounded by the share."""
-    table = counts.where(F.col("n") >= least).toArrow().sort_by("code")
-    return table["code"].to_numpy(), table["n"].to_numpy().astype(float)
-
-
-def _counted(texts: DataFrame, codes: Callable) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found, n = np.unique(np.concatenate([codes(t.as_py()) for t in batch["text"]]), return_counts=True)
-                yield pa.record_batch({"code": found, "n": n})
-
-    return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    depth: int
+    table: DataFrame
 
 
-def _sequences(tree: SuffixTree) -> Callable:
-    """The sequences one word longer than the tree's contexts, as numbers, whose parts are frequent."""
-    words, longer = tree.words, [level["all"] for level in tree.levels]
+def train_suffix_tree(docs: DataFrame, text_col: str = "text", depth: int = 2, divergence: float = 0.02,
+                      discount: float = 0.5) -> SuffixTree:
+    """Learn from whole texts.
 
-    def codes(text: str | None) -> np.ndarray:
-        word = _find(words, _tokens(text))
-        context = word[:-1]
-        for i, known in enumerate(longer):
-            sequence = np.where((context >= 0) & (word[i + 1:] >= 0), context * len(words) + word[i + 1:], -1)
-            context = _find(known, sequence)[:-1]
-        after = word[len(longer) + 1:]
-        return (context * len(words) + after)[(context >= 0) & (after >= 0)]
+    Every sequence that occurs twice counts, however large the corpus is.  A context of up to
+    ``depth`` words is retained if its next-word distribution diverges from that of the next
+    shorter one by at least ``divergence`` (in nats).  Distributions are smoothed: each count
+    gives ``discount`` to the shorter context, the shortest adds one to every word's count and
+    keeps a share for unseen words.
+    """
+    counts = save(_counted(docs.select(F.col(text_col).alias("text")), depth), "sequence-counts")
+    words = counts.where("length = 1")
+    total = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
+    tokens, distinct = total["tokens"] or 0, total["distinct"]
+    none = F.lit(None).cast("double")
+    parts = [words.select("code", F.log10(F.col("n") + 1).alias("base"), none.alias("gain"), none.alias("spare"))]
+    known = words.select("code", "n", ((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("chance"))
+    # A context has at most as many rows as there are different words, so a window can hold them.
+    context = Window.partitionBy("context")
+    for length in range(2, depth + 2):
+        shorter = known.select(F.col("code").alias("rest"), F.col("chance").alias("below"))
+        before = known.select(F.col("code").alias("context"), F.col("n").alias("times"))
+        level = (counts.where(F.col("length") == length).join(shorter, "rest").join(before, "context")
+                 .withColumn("own", (F.col("n") - discount) / F.col("times"))
+                 .withColumn("left", 1 - F.sum("own").over(context))
+                 .withColumn("chance", F.col("own") + F.col("left") * F.col("below"))
+                 .withColumn("kept", F.sum(F.col("n") / F.col("times") * F.log(F.col("chance") / F.col("below")))
+                             .over(context) >= divergence))
+        level = save(level.select("code", "context", "n", "left", "below", "chance", "kept"), "contexts")
+        kept = level.where("kept")
+        parts.append(kept.select("code", none, F.log10(F.col("chance") / F.col("below")) - F.log10("left"), none))
+        parts.append(kept.groupBy("context").agg(F.max("left").alias("left")).select("context", none, none, F.log10("left")))
+        known = level.select("code", "n", F.when(F.col("kept"), F.col("chance")).otherwise(F.col("below")).alias("chance"))
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.union(part)
+    table = table.groupBy("code").agg(*[F.max(c).alias(c) for c in ("base", "gain", "spare")])
+    return SuffixTree(tokens, distinct, depth, save(table, "suffix-tree"))
+
+
+def _counted(texts: DataFrame, depth: int) -> DataFrame:
+    """``length``, ``context``, ``rest``, ``n`` and ``code`` of all words and all repeated sequences."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(at, _TEXTS) for at in range(0, whole.num_rows, _TEXTS)):
+                found = [sequence_codes(text.as_py(), depth) for text in batch["text"]]
+                for i in range(depth + 1):
+                    codes, first, n = np.unique(np.concatenate([f[i] for f in found]), return_index=True, return_counts=True)
+                    context, rest = np.zeros_like(codes), codes
+                    if i:
+                        context = np.concatenate([f[i - 1][:-1] for f in found])[first]
+                        rest = np.concatenate([f[i - 1][1:] for f in found])[first]
+                    yield pa.record_batch({"length": np.full(len(codes), i + 1, np.int32), "context": context.view(np.int64),
+                                           "rest": rest.view(np.int64), "n": n})
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length, context, rest = (batch[c].to_numpy() for c in ("length", "context", "rest"))
+            codes = np.where(length == 1, rest, _joined(context.view(U), rest.view(U)).view(np.int64))
+            yield pa.record_batch([*batch.columns, pa.array(codes)], names=[*batch.schema.names, "code"])
 
-    return codes
+    columns = "length int, context long, rest long, n long"
+    counts = texts.mapInArrow(count, columns).groupBy("length", "context", "rest").agg(F.sum("n").alias("n"))
+    return counts.where("length = 1 or n > 1").mapInArrow(name, f"{columns}, code long")
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for each row of ``docs``.
 
     Tokens are the words, ASCII letters in lower case, and one end; a null text has only that.
     ``n_known`` counts tokens seen in training.  ``base_score`` is the log10 probability by
-    add-one word counts, ``score`` that by the tree.  Frequent words are scored from the tree at
-    hand; rarer ones meet the table of counts in a join.  Other columns are not read.
+    add-one word counts, ``score`` that by the tree.  Other columns are not read.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(id_col, text_col).alias("key")).mapInArrow(
-        _scores(tree), f"id {id_type}, key long, code long, n long, known long, base double, score double")
-    rare = F.log10((F.coalesce(F.col("seen"), F.lit(0)) + 1) / F.lit(float(tree.tokens + tree.distinct + 1))) * F.col("n")
-    whole = F.col("known").isNotNull()
-    scored = rows.join(counts.toDF("code", "seen"), "code", "left").select(
-        "id", "key", whole.cast("long").alias("rows"), F.when(whole, F.col("n")).otherwise(0).alias("n"),
-        F.when(whole, F.col("known")).when(F.col("seen") > 0, F.col("n")).otherwise(0).alias("known"),
-        F.when(whole, F.col("base")).otherwise(rare).alias("base"),
-        F.when(whole, F.col("score")).otherwise(rare).alias("score"))
-    # Rows equal in id and text add up in one group and are dealt out again.
-    total = scored.groupBy("id", "key").agg(*[F.sum(c).alias(c) for c in ("rows", "n", "known", "base", "score")])
+        _sequences(tree.depth), f"id {id_type}, key long, code long, n int, tokens int")
+    found = rows.join(tree.table, "code", "left")
+    # Rows equal in id and text add up in one group and are dealt out again; each has one end.
+    total = found.groupBy("id", "key").agg(
+        F.sum(F.when(F.col("code") == END, F.col("n"))).alias("rows"), F.sum("tokens").alias("tokens"),
+        F.sum(F.when(F.col("base").isNotNull(), F.col("tokens")).otherwise(0)).alias("known"),
+        F.sum(F.col("tokens") * F.coalesce("base", F.lit(0.0))).alias("base"),
+        F.sum(F.col("n") * (F.coalesce("gain", F.lit(0.0)) + F.coalesce("spare", F.lit(0.0)))).alias("more"))
+    base = F.col("base") - F.col("tokens") * float(np.log10(tree.tokens + tree.distinct + 1))
     return total.select(F.col("id").alias(id_col), F.explode(F.sequence(F.lit(1), "rows")).alias("copy"),
-                        (F.col("n") / F.col("rows")).cast("long").alias("n_tokens"),
+                        (F.col("tokens") / F.col("rows")).cast("long").alias("n_tokens"),
                         (F.col("known") / F.col("rows")).cast("long").alias("n_known"),
-                        (F.col("base") / F.col("rows")).alias("base_score"),
-                        (F.col("score") / F.col("rows")).alias("score")).drop("copy")
+                        (base / F.col("rows")).alias("base_score"),
+                        ((base + F.col("more")) / F.col("rows")).alias("score")).drop("copy")
 
 
-def _scores(tree: SuffixTree) -> Callable:
-    """A row with the sums of each text, and one for each distinct rarer word in it.
-
-    The rows of sums carry the text's key as code, which spreads them over the join's tasks.
-    """
+def _sequences(depth: int) -> Callable:
+    """A row for each distinct word and sequence of a text; ``tokens`` is 0 for longer ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in (whole.slice(at, 1000) for at in range(0, whole.num_rows, 1000)):
-                sums, rows, codes, counts = [], [], [], []
+            for batch in (whole.slice(at, 500) for at in range(0, whole.num_rows, 500)):
+                rows, codes, counts, tokens = [], [], [], []
                 for row, text in enumerate(batch["text"]):
-                    tokens = _tokens(text.as_py())
-                    word, score = tree.score(tokens)
-                    known = word[word >= 0]
-                    sums.append((len(tokens), len(known), tree.base[known].sum(), score.sum()))
-                    code, n = np.unique(tokens[word < 0], return_counts=True)
-                    rows.append(np.full(len(code), row))
-                    codes.append(code)
-                    counts.append(n)
-                n, known, base, score = (np.array(x) for x in zip(*sums))
-                yield pa.record_batch({
-                    "id": batch["id"], "key": batch["key"], "code": batch["key"],
-                    "n": n, "known": known, "base": base.astype(float), "score": score.astype(float)})
-                rare, rows = pa.array(np.concatenate(codes)), pa.array(np.concatenate(rows).astype(np.int64))
-                none = pa.nulls(len(rows), pa.float64())
+                    for i, found in enumerate(sequence_codes(text.as_py(), depth)):
+                        code, n = np.unique(found, return_counts=True)
+                        rows.append(np.full(len(code), row))
+                        codes.append(code)
+                        counts.append(n)
+                        tokens.append(np.zeros_like(n) if i else n)
+                at = pa.array(np.concatenate(rows))
                 yield pa.record_batch({
-                    "id": batch["id"].take(rows), "key": batch["key"].take(rows), "code": rare,
-                    "n": np.concatenate(counts), "known": pa.nulls(len(rows), pa.int64()), "base": none, "score": none})
+                    "id": batch["id"].take(at), "key": batch["key"].take(at), "code": np.concatenate(codes).view(np.int64),
+                    "n": np.concatenate(counts).astype(np.int32), "tokens": np.concatenate(tokens).astype(np.int32)})
 
     return run

@@ -83,7 +83,7 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Log probabilities of every document, learned from six of seven folds."""
     docs = _documents(spark, tables)
-    tree, counts = train_suffix_tree(docs.where(_fold(7) != 2))
-    return (score_texts(docs, tree, counts)
+    tree = train_suffix_tree(docs.where(_fold(7) != 2))
+    return (score_texts(docs, tree)
             .select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
                     F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -9,7 +9,7 @@ import pytest
 
 from marquee.llm.chat import format_conversations, read_turns, unescape
 from marquee.llm.language_id import predict_languages, train_language_model
-from marquee.llm.lm_scoring import score_texts, train_suffix_tree
+from marquee.llm.lm_scoring import score_texts, sequence_codes, train_suffix_tree
 from marquee.llm.mixing import mix_sources
 from marquee.llm.sentencepiece_codec import Codec, encode_texts
 
@@ -84,17 +84,34 @@ def test_reply_trees(spark):
 def test_scores_are_probabilities_and_contexts_help(spark):
     texts = ["a b a b a b c", "a b a b", "A b c a b", "b a", None, ""] * 5
     docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
-    tree, counts = train_suffix_tree(docs)
+    tree = train_suffix_tree(docs)
     words = [[*(t or "").lower().split(), None] for t in [*texts, texts[0]]]
     seen = Counter(w for t in words for w in t)
-    got = score_texts(docs, tree, counts).collect()
+    got = score_texts(docs, tree).collect()
     assert len(got) == len(words) and all(r.n_known == r.n_tokens for r in got)
     base = sum(math.log10((seen[w] + 1) / (seen.total() + len(seen) + 1)) for t in words for w in t)
     assert sum(r.base_score for r in got) == pytest.approx(base)
     assert sum(r.score for r in got) > base
     # After any context the chances of all known words and of an unseen one add up to one.
-    unseen = 1 / (seen.total() + len(seen) + 1)
-    for context in ([], [0], [1, 0]):
-        codes = [np.append(tree.words[context], w) for w in tree.words]
-        rest = tree.score(np.append(tree.words[context], 5))[1][-1]
-        assert sum(10 ** tree.score(c)[1][-1] for c in codes) + 10 ** rest * unseen == pytest.approx(1)
+    table = {r.code: r for r in tree.table.collect()}
+
+    def chance(words):
+        """Of the last word after the others; the codes of a text end with those of its end token."""
+        codes = [c.view(np.int64).tolist() for c in sequence_codes(" ".join(w for w in words if w), tree.depth)]
+        last = -1 if words[-1] is None else -2
+        word = table.get(codes[0][last])
+        total = (word.base if word else 0) - math.log10(seen.total() + len(seen) + 1)
+        for n in range(1, len(words)):
+            before, whole = table.get(codes[n - 1][last - 1]), table.get(codes[n][last])
+            total += (before and before.spare or 0) + (whole and whole.gain or 0)
+        return 10 ** total
+
+    for context in ([], ["a"], ["b", "a"], ["a", "b"], ["b", "c"]):
+        assert sum(chance([*context, w]) for w in [*seen, "unseen"]) == pytest.approx(1)
+
+
+def test_a_large_corpus_teaches_rare_sequences_too(spark):
+    texts = ["x " * 2_500_000, "a b", "a b"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(docs, train_suffix_tree(docs)).collect()}
+    assert got[1].score > got[1].base_score + 5
