@@ -60,8 +60,8 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     """Learn the values of ``lang_col`` from texts.
 
     How rare each n-gram is comes from all rows.  The regression learns from about
-    ``per_language`` texts of each language, picked by hash, which bounds its work; a fifth of
-    them sets the temperature instead.  Rows without text or language teach nothing.  Without
+    ``per_language`` different texts of each language, picked by hash, which bounds its work however
+    often texts are copied; a fifth of them sets the temperature instead.  Rows without text or language teach nothing.  Without
     any labelled row the model answers ``und``.
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
@@ -71,12 +71,14 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     seen = np.zeros(_SLOTS + 1)
     seen[table["slot"]] = table["n"]
     rarity = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    mark = F.xxhash64("text", F.lit(seed))
+    kinds = known.select("lang", mark.alias("mark")).distinct()
+    sizes = {r["lang"]: r["count"] for r in kinds.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], rarity, np.zeros((_SLOTS, 0)), 1.0)
-    rows = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col("lang"))
-    chosen = known.where(F.pmod(F.xxhash64("text", F.lit(seed)), rows) < per_language)
+    texts = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col("lang"))
+    chosen = known.where(F.pmod(mark, texts) < per_language).distinct()
     fitted = save(chosen.repartition(1).mapInArrow(_fit(languages, rarity, seed), "weights binary, temperature double"),
                   "language-model").first()
     weights = np.frombuffer(fitted["weights"], np.float32).reshape(_SLOTS, len(languages))

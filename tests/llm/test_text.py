@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm.chat import format_conversations, read_turns, unescape
 from marquee.llm.language_id import predict_languages, train_language_model
@@ -30,6 +31,16 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in predict_languages(docs, train_language_model(none)).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    draw = np.random.default_rng(1)
+    sounds = {"aa": ["tion", "ing", "the", "ed"], "bb": ["ung", "sch", "ein", "ü"]}
+    rows = [(i, "".join(draw.choice(sounds[lang], 30)), lang) for i in range(80) for lang in sounds]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    copied = docs.withColumn("copy", F.explode(F.expr("sequence(1, if(doc_id = 0, 6000, 1))")))
+    got = predict_languages(docs, train_language_model(copied, per_language=40)).collect()
+    assert all(r.lang_pred == r.lang for r in got)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 17), f"s{i % 4}" if i % 9 else None) for i in range(3000)] + [(9999, None, "s0")]
     got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
