@@ -28,14 +28,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep the document with the smallest id of each group of near copies, a null id only without others.
 
+    Rows are told apart by id and text, so different texts may share an id.
     Documents without any word share a fingerprint, so one of them stays.
     """
     _short_batches(spark)
-    groups = simhash_components(docs, shingle=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = simhash_components(keyed, id_col="row_key", shingle=3, max_bits=2).select("row_key", "component_id").distinct()
+    first = (keyed.select("row_key", "doc_id").distinct().join(groups, "row_key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key"))
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +47,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Texts keep whole characters; a document of which nothing is left goes.
     """
     _short_batches(spark)
-    cut = remove_repeated_bytes(docs, size=200).select("doc_id", F.col("kept").cast("string").alias("kept"), "n_removed")
-    return (docs.join(cut, "doc_id").where("n_removed = 0 or trim(kept) != ''")
+    cut = (remove_repeated_bytes(docs, size=200, key_col="row_key").dropDuplicates(["row_key"])
+           .select("row_key", F.col("kept").cast("string").alias("kept"), "n_removed"))
+    return (docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(cut, "row_key").where("n_removed = 0 or trim(kept) != ''")
             .withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")))
             .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
             .select(*docs.columns))
@@ -53,8 +57,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    keyed = docs.withColumn("row_key", F.xxhash64(*docs.columns))
+    # Rows equal in all columns share a key, and so the sum of their copies.
+    copies = mix_sources(keyed, id_col="row_key").groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    return (keyed.dropDuplicates(["row_key"]).join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(*docs.columns))
 
 

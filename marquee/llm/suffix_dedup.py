@@ -13,7 +13,7 @@ from marquee.llm.repeats import Windows, keyed, merge_spans, repeated_spans
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           size: int = 400, keep_first: bool = True,
-                          whole_characters: bool = True) -> DataFrame:
+                          whole_characters: bool = True, key_col: str | None = None) -> DataFrame:
     """Drop every byte covered by a ``size``-byte string that also starts earlier.
 
     Suffixes are put in order with equal ones by place, so the previous and next smaller
@@ -25,15 +25,16 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Returns ``id_col``, ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` (separate
     runs removed), a row for each input row.  A null text counts as empty.  Rows equal in id and
     text count as one document: they are cut alike, and are no copies of each other.  A null id
-    comes first.  Other columns are not read.
+    comes first.  Other columns are not read.  ``key_col`` names a further column to return: the
+    ``xxhash64`` of id and text, which tells rows apart whose ids are equal or null.
     """
     texts = keyed(docs, id_col, text_col)
     spans = repeated_spans(texts, Windows(size, size // 4, words=False), later_only=keep_first)
     id_type = texts.schema["id"].dataType.simpleString()
-    return (texts.join(spans, "key", "left").select("id", "text", "spans")
-            .mapInArrow(_keep_bytes(whole_characters),
-                        f"id {id_type}, kept binary, n_bytes long, n_removed long, n_spans long")
-            .withColumnRenamed("id", id_col))
+    cut = texts.join(spans, "key", "left").select("id", "key", "text", "spans").mapInArrow(
+        _keep_bytes(whole_characters), f"id {id_type}, key long, kept binary, n_bytes long, n_removed long, n_spans long")
+    cut = cut.withColumnRenamed("key", key_col) if key_col else cut.drop("key")
+    return cut.withColumnRenamed("id", id_col)
 
 
 def _keep_bytes(whole_characters: bool) -> Callable:
@@ -49,7 +50,7 @@ def _keep_bytes(whole_characters: bool) -> Callable:
                 kept.append(left)
                 counts.append((len(text), len(text) - len(left), len(lo)))
             n = np.array(counts, np.int64).reshape(-1, 3)
-            yield pa.record_batch({"id": batch["id"], "kept": pa.array(kept, pa.binary()),
+            yield pa.record_batch({"id": batch["id"], "key": batch["key"], "kept": pa.array(kept, pa.binary()),
                                    "n_bytes": n[:, 0], "n_removed": n[:, 1], "n_spans": n[:, 2]})
 
     return run
