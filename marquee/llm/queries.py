@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm import byte_pair_codec
 from marquee.llm.embedding_dedup import embedding_components
 from marquee.llm.language_id import predict_languages, train_language_model
+from marquee.llm.lexical_search import rank_documents
 from marquee.llm.lm_scoring import score_texts, train_suffix_tree
 from marquee.llm.mixing import mix_sources
 from marquee.llm.neighbours import nearest_neighbours
+from marquee.llm.prefix_trie import end_digests, prefix_trie
 from marquee.llm.sentencepiece_codec import encode_texts
 from marquee.llm.simhash_dedup import simhash_components
 from marquee.llm.substring_dedup import remove_repeated_words
@@ -87,3 +91,23 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     return (score_texts(docs, tree)
             .select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
                     F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+
+
+def byte_pair_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text read back from them."""
+    encoded = byte_pair_codec.encode_texts(_documents(spark, tables), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return rank_documents(_documents(spark, tables), read_table(spark, tables, "benchmark"), k=20)
+
+
+def prefix_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the trie of conversations, with a digest of the ids that end at each."""
+    trie = prefix_trie(turns, conversations)
+    return (trie.nodes.join(end_digests(trie.ends), ["conv_id", "depth"], "left")
+            .fillna(hashlib.sha256().hexdigest(), ["ends_sha256"]))
