@@ -270,6 +270,24 @@ def resume_extract(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return resume_from_state(requests, request_state(responses))
 
 
+def fetch_progress(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Requests with an endpoint still to fetch, and where each of their endpoints goes on.
+
+    Adds to ``requests``, for details and credits, the next attempt number and how many attempts are
+    left (0 if the endpoint is finished), and whether details were found.  Credits that wait for
+    details to be found have attempts left, too.
+    """
+    state = requests.join(request_state(responses), "request_id", "left")
+    out = state.withColumn("details_found", F.coalesce("details_found", F.lit(False)))
+    for e in ENDPOINTS:
+        pending = F.coalesce(f"{e}_outcome", F.lit(PENDING)) == PENDING
+        tried = F.coalesce(F.bit_count(f"{e}_mask"), F.lit(0))
+        out = out.withColumn(f"{e}_next", F.coalesce(f"{e}_max_attempt", F.lit(0)) + 1) \
+            .withColumn(f"{e}_left", F.when(pending, MAX_ATTEMPTS - tried).otherwise(0))
+    todo = (F.col("details_left") > 0) | (F.col("details_found") & (F.col("credits_left") > 0))
+    return out.where(todo).select(*requests.columns, "details_found", *[f"{e}_{c}" for e in ENDPOINTS for c in ("next", "left")])
+
+
 def resume_from_state(requests: DataFrame, state: DataFrame) -> DataFrame:
     joined = requests.select("request_id", "run_id", "position", "film_id").join(state, "request_id", "left")
     d = F.coalesce(F.col("details_outcome"), F.lit(PENDING))

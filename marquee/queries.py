@@ -180,6 +180,16 @@ def explode_names(spark, base_dir):
     return explode(_catalogue(spark, base_dir))
 
 
+def actor_separation(spark, base_dir):
+    from marquee.operators.separation import actor_separation as separation
+    return separation(_catalogue(spark, base_dir))
+
+
+def revenue_estimates(spark, base_dir):
+    from marquee.operators.estimates import revenue_estimates as estimates
+    return estimates(_catalogue(spark, base_dir))
+
+
 # Chart datasets -------------------------------------------------------------
 
 def revenue_vs_budget(spark, base_dir):

@@ -53,8 +53,9 @@ class Reply:
     error: str | None = None
 
 
-# A transport sends one attempt: (endpoint, film_id, attempt, row context) -> Reply.
-Transport = Callable[[str, int, int, dict], Reply]
+# A transport sends one attempt: (endpoint, film_id, attempt, row context) -> Reply.  None means that
+# there is nothing to be had for this endpoint now; no attempt is recorded and it stays pending.
+Transport = Callable[[str, int, int, dict], Reply | None]
 
 
 def http_transport(base_url: str, api_key: str, timeout_s: float = TIMEOUT_S) -> Transport:
@@ -87,6 +88,11 @@ def _is_object(body: str | None) -> bool:
         return False
 
 
+# Optional columns of requests of which some attempts were made before.
+PROGRESS = ("details_next", "details_left", "details_found", "credits_next", "credits_left", "first_id")
+# The most rows that one request can add.
+ROWS_PER_REQUEST = 2 * (RETRIES + 1)
+
 OUTPUT = T.StructType([f for f in schemas.API_RESPONSES.fields] + [T.StructField("wait_s", T.DoubleType(), True)])
 
 
@@ -105,34 +111,37 @@ def _fetch_partition(batches: Iterator[pd.DataFrame], make_transport: Callable[[
         for row in batch.to_dict("records"):
             out = []
             context = {c: row.get(c) for c in context_columns}
-            found_details = False
+            found_details, missing = bool(row.get("details_found", False)), False
             for endpoint in (DETAILS, CREDITS):
                 if endpoint == CREDITS and not found_details:
                     break
+                first, left = int(row.get(f"{endpoint}_next", 1)), int(row.get(f"{endpoint}_left", retries + 1))
                 wait = 0.0
-                for attempt in range(1, retries + 2):
+                for attempt in range(first, first + left):
                     sent = clock()
                     reply = send(endpoint, int(row["film_id"]), attempt, context)
+                    if reply is None:
+                        break
                     done = clock()
                     ok = reply.status == 200 and _is_object(reply.body)
+                    new_id = (int(row["first_id"]) + len(out) if "first_id" in row
+                              else _new_id(row["request_id"], endpoint, attempt, sent))
                     out.append({
-                        "response_id": _new_id(row["request_id"], endpoint, attempt, sent),
+                        "response_id": new_id,
                         "request_id": int(row["request_id"]), "film_id": int(row["film_id"]),
                         "endpoint": endpoint, "attempt": attempt, "status_code": reply.status,
                         "error": reply.error, "fetched_at": pd.Timestamp(sent, unit="s"),
                         "landed_at": pd.Timestamp(done, unit="s"),
                         "elapsed_ms": int(round((done - sent) * 1000)), "body": reply.body, "wait_s": wait,
                     })
+                    if endpoint == DETAILS:
+                        found_details, missing = ok, reply.status == 404
                     if ok or reply.status == 404:
                         break
-                    if attempt <= retries:
+                    if attempt < first + left - 1:
                         wait = first_wait * multiplier ** (attempt - 1)
                         sleep(wait)
-                if endpoint == DETAILS:
-                    found_details = ok
-                    if reply.status == 404:
-                        break
-            if not (reply.status == 404 and not found_details):
+            if not missing:
                 sleep(pause)
             # Handed over film by film, so that what was fetched is not held back for a whole batch.
             frame = pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields])
@@ -151,11 +160,17 @@ def fetch_documents(requests: DataFrame, make_transport: Callable[[], Transport]
 
     ``make_transport`` is called once per partition on the executor.
     ``context_columns`` are handed to the transport with each attempt.
+
+    With the columns in ``PROGRESS``, fetching goes on where it stopped: ``details_next`` and
+    ``credits_next`` are the attempts to begin with, ``details_left`` and ``credits_left`` how many
+    may follow (0 if the endpoint is finished), ``details_found`` lets credits be fetched at once, and
+    new rows take their ids from ``first_id`` on.
     """
     # Ship this module's worker code by value, so executors need only pandas.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     p = partitions or requests.sparkSession.sparkContext.defaultParallelism
-    spread = requests.select("request_id", "film_id", *context_columns).repartition(p, "request_id")
+    progress = [c for c in PROGRESS if c in requests.columns]
+    spread = requests.select("request_id", "film_id", *progress, *context_columns).repartition(p, "request_id")
     cols = list(context_columns)
     per_partition_pause = pause * p
 
