@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.common import release_memory
+from marquee.llm.word_ids import WordIds, decode_ids
 
 #: How byte-level tokenizers split a text: English endings, words, numbers, signs, white space.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -136,35 +137,15 @@ class BytePairCodec:
         texts |= {i: t.encode() for t, i in self.special.items()}
         #: The bytes of each id.
         self.texts = pa.array([texts.get(i, b"") for i in range(max(texts) + 1)], pa.large_binary())
-        self.forget()
-
-    def forget(self) -> None:
-        """Free the memory that remembered chunks take."""
-        self.known: dict[str, int] = {}
-        self.ids = pa.array([], pa.large_list(pa.int32()))
+        self.chunks = WordIds(self._merge, _KNOWN_CHUNKS)
 
     def encode(self, texts: list[str]) -> pa.Array:
         """A list of ids for each text.  An empty text has none."""
-        split = [self._chunks(t) for t in texts]
-        chunks = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-        distinct = chunks.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > _KNOWN_CHUNKS:
-            self.forget()
-        new = [c for c in distinct if c not in self.known]
-        if new:
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = pa.concat_arrays([self.ids, self._merge(new)])
-        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
-        found = self.ids.take(pa.array(number[chunks.indices.to_numpy()]))
-        ends = np.cumsum([0, *map(len, split)])
-        return pa.LargeListArray.from_arrays(pc.take(found.offsets, pa.array(ends)), found.values)
+        return self.chunks.of_texts([self._chunks(t) for t in texts])
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The text of each list of ids; bytes that form no character become replacement marks."""
-        joined = self.texts.take(ids.values)
-        ends = pc.take(pa.Array.from_buffers(pa.int64(), len(joined) + 1, [None, joined.buffers()[1]]), ids.offsets).to_pylist()
-        whole = memoryview(joined.buffers()[2] or b"")
-        return pa.array([str(whole[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])], pa.string())
+        """The text of each list of ids."""
+        return pa.array(decode_ids(ids, self.texts), pa.string())
 
     def _chunks(self, text: str) -> list[str]:
         """Parts of a text that are split alike wherever they occur, without the space before them."""
@@ -224,7 +205,7 @@ def _encode(name: str, rows: int = 400) -> Callable:
                     yield pa.record_batch({"id": batch["id"], "token_ids": ids.cast(pa.list_(pa.int32())),
                                            "n_tokens": pc.list_value_length(ids).cast(pa.int32()), "decoded": codec.decode(ids)})
         finally:
-            codec.forget()
+            codec.chunks.forget()
             release_memory()
 
     return run

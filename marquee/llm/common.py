@@ -5,26 +5,15 @@ from __future__ import annotations
 import ctypes
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from marquee.session import fresh_path
+from marquee.session import save
+
+__all__ = ["WORD_PATTERN", "release_memory", "save"]
 
 #: ASCII white space: what separates words.  Everything else belongs to a word.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def save(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of the session's shared work folder and read it back.
-
-    Later steps then start from the written rows: nothing is computed twice, and a lost
-    executor costs only the tasks it was running.  The files stay for as long as lazy
-    results may read them; the work folder can be emptied once those are written.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def release_memory() -> None:
     """Hand a worker's freed memory back to the system, which its next task may not need."""
     pa.default_memory_pool().release_unused()

@@ -14,15 +14,16 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
-from itertools import chain
+from math import inf
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.common import release_memory
+from marquee.llm.word_ids import WordIds, decode_ids
 
 MARK = "▁"
 _WORD = re.compile(r" +[^ \n]*|\n+|[^ \n]+")
@@ -39,35 +40,27 @@ class Codec:
         self.byte_ids, self.unknown = byte_ids, unknown
         #: A character outside the vocabulary costs 10 more than the least likely piece.
         self.unknown_score = min(scores.values(), default=0.0) - 10
-        lengths: dict[str, set[int]] = {}
+        ends = {piece[-3:] for piece in pieces}
+        lengths: dict[str, set[int]] = {end: {2} if end[-2:] in pieces else set() for end in ends}
         for piece in pieces:
-            lengths.setdefault(piece[-2:], set()).add(len(piece))
-        #: Lengths of the pieces that end with two characters, longest first.
+            lengths[piece[-3:]].add(len(piece))
+        #: Lengths of the pieces that end with up to three characters, longest first.
         self.lengths = {end: sorted(n - {1}, reverse=True) for end, n in lengths.items()}
         self.breaks_lines = not any("\n" in p for p in pieces)
-        self.bytes_of = {i: p.replace(MARK, " ").encode() for p, i in pieces.items()}
-        self.bytes_of |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        bytes_of = {i: p.replace(MARK, " ").encode() for p, i in pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        #: The bytes of each id.
+        self.texts = pa.array([bytes_of.get(i, b"") for i in range(max(bytes_of, default=0) + 1)], pa.large_binary())
+        self.steps = lru_cache(1 << 17)(self._steps)
         self.fits = lru_cache(1 << 18)(self._fits)
-        self.forget()
-
-    def forget(self) -> None:
-        """Free the memory that remembered words take."""
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text.  An empty text has none."""
-        split = [self._words(t) for t in texts]
-        new = set(chain.from_iterable(split)) - self.known.keys()
-        if len(self.known) + len(new) > _KNOWN_WORDS:
-            self.known = {}
-            new = set(chain.from_iterable(split))
-        self._walk(sorted(new))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in split]
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ``ids``, without the space put before its first word."""
-        text = b"".join(map(self.bytes_of.get, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+        self.words = WordIds(self._walk, _KNOWN_WORDS)
+
+    def encode(self, texts: list[str]) -> pa.Array:
+        """A list of ids for each text.  An empty text has none."""
+        return self.words.of_texts([self._words(t) for t in texts])
+
+    def decode(self, ids: pa.Array) -> list[str]:
+        """The text of each list of ids, without the space put before its first word."""
+        return [text[1:] if text.startswith(" ") else text for text in decode_ids(ids, self.texts)]
 
     def _words(self, text: str) -> list[str]:
         if not text:
@@ -75,9 +68,9 @@ class Codec:
         text = " " + text.replace(MARK, " ")
         return _WORD.findall(text) if self.breaks_lines else re.findall(r" +[^ ]*", text)
 
-    def _walk(self, words: list[str]) -> None:
+    def _walk(self, words: list[str]) -> pa.Array:
         """Encode sorted words, keeping the forward states of the prefix shared with the one before."""
-        before, last, total = "", [""], [0.0]
+        before, last, total, ends, ids = "", [""], [0.0], [0], []
         extend = self._merge if self.merges else self._sum
         for word in words:
             marked = word.replace(" ", MARK)
@@ -85,48 +78,85 @@ class Codec:
             while shared < most and before[shared] == marked[shared]:
                 shared += 1
             del last[shared + 1:], total[shared + 1:]
-            for end in range(shared + 1, len(marked) + 1):
-                extend(marked, end, last, total)
-            ids: list[int] = []
-            end = len(marked)
+            extend(marked, shared + 1, last, total)
+            path, end = [], len(marked)
             while end:
-                piece = last[end]
-                ids[:0] = [self.pieces[piece]] if piece in self.pieces else self._spelled(piece)
-                end -= len(piece)
-            self.known[word] = tuple(ids)
+                path.append(last[end])
+                end -= len(path[-1])
+            for piece in reversed(path):
+                if piece in self.pieces:
+                    ids.append(self.pieces[piece])
+                else:
+                    ids += self._spelled(piece)
+            ends.append(len(ids))
             before = marked
-
-    def _merge(self, word: str, end: int, last: list[str], total: list[float]) -> None:
-        """Find the piece that merging leaves at ``end``: the only one that fits the path before it."""
-        for size in self.lengths.get(word[max(end - 2, 0):end], ()):
-            if size <= end:
-                piece = word[end - size:end]
-                if piece in self.pieces and self.fits(last[end - size], piece):
-                    last.append(piece)
-                    return
-        last.append(word[end - 1])
-
-    def _sum(self, word: str, end: int, last: list[str], total: list[float]) -> None:
-        """Find the last piece of the path to ``end`` with the highest sum of scores."""
-        best = word[end - 1]
-        score = total[end - 1] + self.scores.get(best, self.unknown_score)
-        for size in self.lengths.get(word[max(end - 2, 0):end], ()):
-            piece = word[end - size:end] if size <= end else ""
-            if piece in self.pieces and total[end - size] + self.scores[piece] > score:
-                best, score = piece, total[end - size] + self.scores[piece]
-        last.append(best)
-        total.append(score)
+        return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(ids, pa.int32()))
+
+    def _sizes(self, end: str) -> list[int] | tuple[int, ...]:
+        """Lengths of the pieces of two characters or more that may end with the last three of a prefix."""
+        return self.lengths[end] if end in self.lengths else (2,) if end[1:] in self.pieces else ()
+
+    def _merge(self, word: str, start: int, last: list[str], total: list[float]) -> None:
+        """Find, for each end from ``start`` on, the piece that merging leaves there: the only one
+        that fits the path before it."""
+        pieces, fits = self.pieces, self.fits
+        for end in range(start, len(word) + 1):
+            for size in self._sizes(word[max(end - 3, 0):end]):
+                if size <= end:
+                    piece = word[end - size:end]
+                    if piece in pieces and fits(last[end - size], piece):
+                        last.append(piece)
+                        break
+            else:
+                last.append(word[end - 1])
+
+    def _sum(self, word: str, start: int, last: list[str], total: list[float]) -> None:
+        """Find, for each end from ``start`` on, the last piece of the path with the highest sum of scores."""
+        for end in range(start, len(word) + 1):
+            best = word[end - 1]
+            score = total[end - 1] + self.scores.get(best, self.unknown_score)
+            for size in self._sizes(word[max(end - 3, 0):end]):
+                piece = word[end - size:end] if size <= end else ""
+                if piece in self.pieces and total[end - size] + self.scores[piece] > score:
+                    best, score = piece, total[end - size] + self.scores[piece]
+            last.append(best)
+            total.append(score)
 
     def _fits(self, left: str, right: str) -> bool:
-        """Whether merging ``left + right`` step by step ends with exactly these two pieces."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            ranked = [(-self.scores[p], i) for i, p in enumerate(map(str.__add__, parts, parts[1:])) if p in self.scores]
-            if not ranked:
-                break
-            at = min(ranked)[1]
+        """Whether merging ``left + right`` step by step ends with exactly these two pieces.
+
+        Each piece merges as it would alone until the two symbols at the border come first.
+        """
+        next_left, _, ends = self.steps(left)
+        next_right, starts, _ = self.steps(right)
+        if starts[-1] != right:
+            return False
+        if not left:
+            return True
+        i = j = 0
+        while True:
+            border = -self.scores.get(ends[i] + starts[j], -inf)
+            if border < next_left[i] and border <= next_right[j]:
+                return False
+            if next_left[i] == next_right[j] == inf:
+                return True
+            if next_left[i] <= next_right[j]:
+                i += 1
+            else:
+                j += 1
+
+    def _steps(self, piece: str) -> tuple[list[float], list[str], list[str]]:
+        """Before each merge of the characters of ``piece`` and after the last: the rank of the next
+        one, the first symbol and the last."""
+        parts, ranks, starts, ends = list(piece), [], [], []
+        while True:
+            rank, at = min(((-self.scores.get(p, -inf), i) for i, p in enumerate(map(str.__add__, parts, parts[1:]))), default=(inf, 0))
+            ranks.append(rank)
+            starts.append(parts[0] if parts else "")
+            ends.append(parts[-1] if parts else "")
+            if rank == inf:
+                return ranks, starts, ends
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
 
     def _spelled(self, char: str) -> list[int]:
         """A character outside the vocabulary, byte by byte if the model has bytes."""
@@ -170,14 +200,12 @@ def _encode(name: str, merges: bool, rows: int = 400) -> Callable:
                 for batch in (whole.slice(at, rows) for at in range(0, whole.num_rows, rows)):
                     texts = batch["text"].to_pylist()
                     ids = codec.encode([t or "" for t in texts])
-                    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    decoded = [None if t is None else d for t, d in zip(texts, codec.decode(ids))]
                     yield pa.record_batch({
-                        "id": batch["id"],
-                        "token_ids": pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.zeros(0, np.int32)])),
-                        "n_tokens": np.diff(ends),
-                        "decoded": pa.array([None if t is None else codec.decode(i) for t, i in zip(texts, ids)], pa.string())})
+                        "id": batch["id"], "token_ids": ids.cast(pa.list_(pa.int32())),
+                        "n_tokens": pc.list_value_length(ids).cast(pa.int32()), "decoded": pa.array(decoded, pa.string())})
         finally:
-            codec.forget()
+            codec.words.forget()
             release_memory()
 
     return run

@@ -75,7 +75,7 @@ def test_unigram_paths_have_the_best_sum():
         return max(paths)
 
     for word in ("abab", "babab", "aabba", "b"):
-        assert codec.encode([word])[0].tolist() == best("▁" + word)[1]
+        assert codec.encode([word]).to_pylist()[0] == best("▁" + word)[1]
 
 
 def test_reply_trees(spark):
