@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,7 +13,6 @@ from marquee.llm.common import release_memory, save
 
 #: Slots that n-grams are hashed to.
 _SLOTS = 1 << 16
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -36,7 +34,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """``("und", 0)`` for a null text or one without letters, or if nothing was learned."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return "und", 0.0
         slots, value = _weighted(text, self.rarity)
         chance = _softmax(value @ self.weights[slots] / self.temperature)

@@ -3,21 +3,22 @@
 Symbols are words or bytes.  Comparing all windows of a large collection would shuffle each
 text many times over, so the search narrows in steps, none of which can miss a repeat:
 
-1. Each window names an *anchor*: the phrase of ``k`` symbols in it with the smallest hash.
+1. Texts that are equal as a whole are repeats as a whole; one of each kind is searched further.
+2. Each window names an *anchor*: the phrase of ``k`` symbols in it with the smallest hash.
    Equal windows name equal anchors, so only windows whose anchor recurs can be repeats.
-2. Suffixes that start at recurring anchors are grouped by that prefix.  A group sorts its
+3. Suffixes that start at recurring anchors are grouped by that prefix.  A group sorts its
    suffixes, and the common prefix lengths of neighbours (the internal nodes of the group's
    suffix tree) tell which windows are equal.  The text before the anchor is compared alike.
-3. An anchor with more suffixes than a group may hold is extended to the longest prefix, the
-   whole window.  Windows that share it are repeats by that alone, so they are counted
-   instead of gathered, whole stretches of text at a time.
+4. Groups that are too large are split by longer prefixes, as often as it takes.  An anchor's
+   windows are halved by how far they reach back, and what all windows of a half have in
+   common becomes their prefix.  Suffixes that have become equal count as one from then on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import isqrt
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,8 @@ _CHUNK = 1 << 20
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_PIECE = "a:long,b:long,core:long,start:long,windows:array<struct<a:long,b:long>>"
-#: One in so many anchors ends a stretch of runs.
-_STRETCH = 16
+#: Beyond the end of any text.
+_END = 1 << 48
 _power_tables: dict[int, np.ndarray] = {}
 
 
@@ -91,11 +91,6 @@ class Windows:
     anchor: int
     words: bool
 
-    @property
-    def piece(self) -> int:
-        """Windows in a piece of a run: about as many as a run has pieces."""
-        return isqrt(self.size - self.anchor + 1)
-
     def codes(self, text: bytes) -> np.ndarray:
         return word_codes(text) if self.words else _BYTE[np.frombuffer(text, np.uint8)]
 
@@ -125,10 +120,14 @@ class Windows:
                    np.diff(first, append=len(place)), place[first] + at)
 
 
-def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(key, id, text)``: rows equal in id and text share a key and count as one document."""
+def keyed(docs: DataFrame, id_col: str, text_col: str, carry_col: str | None = None) -> DataFrame:
+    """``(key, id, text)``: rows equal in id and text share a key and count as one document.
+
+    ``carried`` has the values of ``carry_col``, if one is named.
+    """
+    more = [F.col(carry_col).alias("carried")] if carry_col else []
     return docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"),
-                       F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+                       F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), *more)
 
 
 def repeated_spans(texts: DataFrame, windows: Windows, later_only: bool = False,
@@ -141,56 +140,82 @@ def repeated_spans(texts: DataFrame, windows: Windows, later_only: bool = False,
     id_type = texts.schema["id"].dataType.simpleString()
     anchors = save(texts.select("key", "text").mapInArrow(
         _per_batch(_anchors, windows), "key long, anchor long, n long"), "anchors")
-    recurring = save(anchors.groupBy("anchor").agg(F.sum("n").alias("total"))
-                     .where("total > 1"), "recurring-anchors")
-    known = (anchors.join(recurring, "anchor").groupBy("key")
+    equal = _equal_texts(texts)
+    searched = anchors.join(equal.where("not is_first"), "key", "left_anti")
+    recurring = save(searched.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1"), "recurring-anchors")
+    known = (searched.join(recurring, "anchor").groupBy("key")
              .agg(F.collect_list(F.expr(f"if(total <= {group_rows}, anchor, null)")).alias("rare"),
                   F.collect_list(F.expr(f"if(total > {group_rows}, anchor, null)")).alias("frequent")))
     located = texts.join(save(known, "known-anchors"), "key")
-    suffixes = (located.where("size(rare) > 0").mapInArrow(
-        _per_batch(_suffixes, windows),
-        f"anchor long, id {id_type}, key long, start long, starts int, before int, part binary")
-        .repartition("anchor").sortWithinPartitions("anchor"))
-    found = suffixes.mapInArrow(_per_group(windows, later_only), "key long, lo long, hi long")
-    run = f"a:long,b:long,start:long,n:int,pieces:array<struct<{_PIECE}>>"
-    counted = _frequent_spans(save(located.where("size(frequent) > 0").mapInArrow(
-        _per_batch(_stretches, windows),
-        f"a long, b long, id {id_type}, key long, start long, n int, runs array<struct<{run}>>"),
-        "frequent-stretches"), windows.size, later_only)
-    return found.union(counted).groupBy("key").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
-
-
-def _frequent_spans(stretches: DataFrame, size: int, later_only: bool) -> DataFrame:
-    """``(key, lo, hi)`` of repeated windows whose anchors are too frequent for a group.
-
-    Equal stretches of text are repeats as a whole.  One stretch of each kind is then taken apart
-    into runs of windows with one anchor, those into pieces, and each level is compared alike.
-    All windows of a piece hold its core, so only pieces whose core recurs are taken apart into
-    single windows: thousands of copies, or of texts around one phrase, list few.
+    columns = f"anchor long, id {id_type}, key long, start long, starts int, before int, part binary"
+    rare, frequent = (located.where(f"size({kind}) > 0").mapInArrow(_per_batch(_suffixes(kind), windows), columns)
+                      for kind in ("rare", "frequent"))
+    repeated, distinct = _split_groups(frequent, columns, windows, later_only, group_rows)
+    groups = rare.union(distinct).repartition("anchor").sortWithinPartitions("anchor")
+    found = groups.mapInArrow(_per_group(windows, later_only), "key long, lo long, hi long")
+    # Only texts that are long enough for a window have anchors.
+    whole = equal.where("not is_first" if later_only else "true").join(anchors, "key", "left_semi") \
+        .select("key", F.lit(0).cast("long").alias("lo"), F.lit(_END).alias("hi"))
+    return found.union(repeated).union(whole).groupBy("key").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
+
+
+def _equal_texts(texts: DataFrame) -> DataFrame:
+    """``key`` of every text that others equal, and ``is_first`` for the first of them by id."""
+    named = save(texts.select("id", "key", F.unhex(F.md5("text")).alias("name")), "text-names")
+    place = F.struct("id", "key")
+    first = named.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
+    return save(named.join(first, "name").select("key", (place == F.col("first")).alias("is_first")).distinct(), "equal-texts")
+
+
+def _split_groups(suffixes: DataFrame, columns: str, windows: Windows, later_only: bool,
+                  group_rows: int) -> tuple[DataFrame, DataFrame]:
+    """``(key, lo, hi)`` of suffixes that are equal as a whole, and the others in groups that fit.
+
+    ``far`` is how many symbols at most a group's windows start before their anchor, ``near`` how
+    many at least.  They meet after log2(``size``) steps, when what is left of a group is equal.
     """
-    long, one = _copies(stretches, size, later_only, "stretches")
-    runs = save(one.select("id", "key", F.inline("runs")), "frequent-runs")
-    whole, one = _copies(runs, size, later_only, "runs")
-    pieces = save(one.select("id", "key", F.inline("pieces")), "frequent-pieces")
-    parts, one = _copies(pieces.withColumn("n", F.size("windows")), size, later_only, "pieces")
-    cores = save(one.groupBy("core").count().where("count > 1").select("core"), "recurring-cores")
-    windows = save(one.join(cores, "core", "left_semi")
-                   .select("id", "key", "start", F.posexplode("windows").alias("nth", "window"))
-                   .select("id", "key", (F.col("start") + F.col("nth")).alias("start"), F.lit(1).alias("n"), "window.*"),
-                   "frequent-windows")
-    return long.union(whole).union(parts).union(_copies(windows, size, later_only, "windows")[0])
-
-
-def _copies(rows: DataFrame, size: int, later_only: bool, name: str) -> tuple[DataFrame, DataFrame]:
-    """The spans of rows of ``n`` windows that are equal in ``(a, b)``, and the first row of each kind."""
-    place = F.struct("id", "key", "start")
-    repeated = save(rows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                    .where("first != last").drop("last"), f"repeated-{name}")
-    marked = rows.join(repeated, ["a", "b"], "left")
-    is_first = place == F.col("first")
-    copies = marked.where(~is_first if later_only else F.col("first").isNotNull())
-    return (copies.select("key", F.col("start").alias("lo"), (F.col("start") + F.col("n") - 1 + size).alias("hi")),
-            marked.where(F.col("first").isNull() | is_first).drop("first"))
+    place, same, plain = F.struct("id", "key", "start"), ["anchor", "before", "starts", "part"], suffixes.columns
+    # Rows equal in id and text are one document.
+    suffixes = suffixes.dropDuplicates(["key", "start", "anchor"]).withColumns({"near": F.lit(0), "far": F.lit(windows.size - windows.anchor)})
+    repeated, fitting = [], []
+    while True:
+        suffixes = save(suffixes, "frequent-suffixes")
+        if suffixes.isEmpty():
+            break
+        equal = suffixes.groupBy(*same).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+        marked = save(suffixes.join(equal.drop("last"), same, "left").withColumn("is_first", place == F.col("first")), "equal-suffixes")
+        repeated.append(marked.where("not is_first" if later_only else "is_first is not null").select(
+            "key", F.col("start").alias("lo"), (F.col("start") + F.col("starts") - 1 + windows.size).alias("hi")))
+        distinct = marked.where("is_first is null or is_first").drop("first", "is_first")
+        large = save(distinct.where("near < far").groupBy("anchor").count().where(f"count > {group_rows}").select("anchor"), "large-groups")
+        fitting.append(distinct.join(large, "anchor", "left_anti").select(*plain))
+        suffixes = distinct.join(large, "anchor", "left_semi").select(*suffixes.columns).mapInArrow(
+            _halves(windows), f"{columns}, near int, far int")
+    empty = suffixes.select(*plain)
+    return (reduce(DataFrame.union, repeated, empty.selectExpr("key", "start as lo", "start as hi")),
+            reduce(DataFrame.union, fitting, empty))
+
+
+def _halves(windows: Windows) -> Callable:
+    """Split suffixes by how far their windows start before the anchor, and name what all of a half hold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[dict] = []
+            for row in batch.to_pylist():
+                codes, middle = windows.codes(row["part"]), (row["near"] + row["far"]) // 2
+                nearest = row["before"] - row["starts"] + 1
+                for near, far in ((row["near"], middle), (middle + 1, row["far"])):
+                    low, high = max(near, nearest), min(far, row["before"])
+                    if low <= high:
+                        shared = codes[row["before"] - near:row["before"] + windows.size - far]
+                        cut, starts = row["before"] - high, high - low + 1
+                        part, = windows.cut(row["part"], np.array([cut]), np.array([cut + starts + windows.size - 1]))
+                        name = _mix(_rolling(shared, len(shared)) + U(near * windows.size + far))
+                        rows.append(row | {"anchor": int(name.view(np.int64)[0]), "start": row["start"] + cut, "starts": starts,
+                                           "before": high, "part": part, "near": near, "far": far})
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+    return run
 
 
 def merge_spans(spans: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
@@ -242,62 +267,25 @@ def _anchors(windows: Windows, batch: pa.RecordBatch, row: int, text: bytes, cod
     yield pa.record_batch({"key": _same(batch["key"][row], len(n)), "anchor": anchors, "n": n})
 
 
-def _suffixes(windows: Windows, batch: pa.RecordBatch, row: int, text: bytes, codes: np.ndarray):
-    known = batch["rare"][row].values.to_numpy()
-    for anchor, first, starts, place in windows.runs(codes):
-        keep = np.isin(anchor, known)
-        anchor, first, starts, place = anchor[keep], first[keep], starts[keep], place[keep]
-        if len(anchor):
-            yield pa.record_batch({
-                "anchor": anchor, "id": _same(batch["id"][row], len(anchor)),
-                "key": _same(batch["key"][row], len(anchor)), "start": first,
-                "starts": starts.astype(np.int32), "before": (place - first).astype(np.int32),
-                "part": pa.array(windows.cut(text, first, first + starts + windows.size - 1), pa.binary())})
-
-
-def _stretches(windows: Windows, batch: pa.RecordBatch, row: int, text: bytes, codes: np.ndarray):
-    known = batch["frequent"][row].values.to_numpy()
-    width = windows.piece
-    for anchor, first, starts, anchor_at in windows.runs(codes):
-        keep = np.isin(anchor, known)
-        anchor, first, starts, anchor_at = anchor[keep], first[keep], starts[keep], anchor_at[keep]
-        if len(first):
-            ends = np.cumsum(starts)
-            run = np.repeat(np.arange(len(first)), starts)
-            place = (first - ends + starts)[run] + np.arange(ends[-1])
-            lo = int(place[0])
-            part = codes[lo:int(place[-1]) + windows.size]
-            hashes = [_rolling(part, windows.size, base)[place - lo] for base in (_BASE, _BASE2)]
-            # Pieces are counted from the anchor, so equal windows lie in pieces with equal cores.
-            nth = (anchor_at[run] - place) // width
-            head = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (nth[1:] != nth[:-1])])
-            tail = np.r_[head[1:], len(place)]
-            core = _rolling(part, windows.size - width + 1)[anchor_at[run[head]] - nth[head] * width - lo]
-            single = pa.StructArray.from_arrays([h.view(np.int64) for h in hashes], ["a", "b"])
-            pieces = pa.StructArray.from_arrays(
-                [*_whole(hashes, head, tail), core.view(np.int64), place[head],
-                 pa.ListArray.from_arrays(np.r_[0, tail].astype(np.int32), single)],
-                ["a", "b", "core", "start", "windows"])
-            whole = _whole(hashes, ends - starts, ends)
-            runs = pa.StructArray.from_arrays(
-                [*whole, first, starts.astype(np.int32),
-                 pa.ListArray.from_arrays(np.r_[0, np.searchsorted(head, ends)].astype(np.int32), pieces)],
-                ["a", "b", "start", "n", "pieces"])
-            # Anchors say where stretches end, so copies are divided alike wherever they start.
-            new = np.flatnonzero(np.r_[True, (first[1:] != first[:-1] + starts[:-1])
-                                       | ((anchor[:-1].view(U) >> U(24)) % U(_STRETCH) == 0)])
-            nth_run = np.arange(len(first)) - np.repeat(new, np.diff(new, append=len(first)))
-            a, b = (_mix(np.add.reduceat(h.view(U) * _powers(_BASE, len(first))[nth_run], new)).view(np.int64)
-                    for h in whole)
-            yield pa.record_batch({
-                "a": a, "b": b, "id": _same(batch["id"][row], len(a)), "key": _same(batch["key"][row], len(a)),
-                "start": first[new], "n": np.add.reduceat(starts, new).astype(np.int32),
-                "runs": pa.ListArray.from_arrays(np.r_[new, len(first)].astype(np.int32), runs)})
-
-
-def _whole(hashes: list[np.ndarray], head: np.ndarray, tail: np.ndarray) -> list[np.ndarray]:
-    """Two hashes of the text of windows ``head[i]`` up to ``tail[i]``: the first and last hold all of it."""
-    return [_mix(h[head] * U(3) + h[tail - 1] * U(5) + (tail - head).astype(U)).view(np.int64) for h in hashes]
+def _suffixes(kind: str) -> Callable:
+    """The suffixes at those anchors that column ``kind`` lists, each with all windows that name it."""
+    def run(windows: Windows, batch: pa.RecordBatch, row: int, text: bytes, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        known = batch[kind][row].values.to_numpy()
+        for anchor, first, starts, place in windows.runs(codes):
+            keep = np.isin(anchor, known)
+            anchor, first, starts, place = anchor[keep], first[keep], starts[keep], place[keep]
+            if len(anchor):
+                parts = windows.cut(text, first, first + starts + windows.size - 1)
+                if windows.words and kind == "frequent":
+                    # White space is no part of a sequence, and these parts are compared as a whole.
+                    parts = [b" ".join(part.split()) for part in parts]
+                yield pa.record_batch({
+                    "anchor": anchor, "id": _same(batch["id"][row], len(anchor)),
+                    "key": _same(batch["key"][row], len(anchor)), "start": first,
+                    "starts": starts.astype(np.int32), "before": (place - first).astype(np.int32),
+                    "part": pa.array(parts, pa.binary())})
+
+    return run
 
 
 def _per_group(windows: Windows, later_only: bool, rows: int = 8192) -> Callable:

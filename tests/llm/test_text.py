@@ -22,7 +22,7 @@ def test_languages_are_told_apart(spark):
     draw = np.random.default_rng(1)
     sounds = {"aa": ["tion", "ing", "the", "ed"], "bb": ["ung", "sch", "ein", "ü"]}
     rows = [(i, "".join(draw.choice(sounds[lang], 30)), lang) for i in range(80) for lang in sounds]
-    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "123 !", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "123 !", None), (902, "½ 5 ²", None)], "doc_id long, text string, lang string")
     model = train_language_model(docs.where("doc_id % 4 != 2"))
     got = predict_languages(docs, model).collect()
     assert all(r.lang_pred == r.lang and 0.5 < r.score <= 1 for r in got if r.doc_id < 900)
