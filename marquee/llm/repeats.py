@@ -148,8 +148,9 @@ def repeated_spans(texts: DataFrame, windows: Windows, later_only: bool = False,
                   F.collect_list(F.expr(f"if(total > {group_rows}, anchor, null)")).alias("frequent")))
     located = texts.join(save(known, "known-anchors"), "key")
     columns = f"anchor long, id {id_type}, key long, start long, starts int, before int, part binary"
-    rare, frequent = (located.where(f"size({kind}) > 0").mapInArrow(_per_batch(_suffixes(kind), windows), columns)
-                      for kind in ("rare", "frequent"))
+    rare = located.where("size(rare) > 0").mapInArrow(_per_batch(_suffixes("rare"), windows), columns)
+    frequent = located.where("size(frequent) > 0").mapInArrow(
+        _per_batch(_gathered(later_only), windows), f"{columns}, spans array<struct<lo:long,hi:long>>")
     repeated, distinct = _split_groups(frequent, columns, windows, later_only, group_rows)
     groups = rare.union(distinct).repartition("anchor").sortWithinPartitions("anchor")
     found = groups.mapInArrow(_per_group(windows, later_only), "key long, lo long, hi long")
@@ -174,10 +175,11 @@ def _split_groups(suffixes: DataFrame, columns: str, windows: Windows, later_onl
     ``far`` is how many symbols at most a group's windows start before their anchor, ``near`` how
     many at least.  They meet after log2(``size``) steps, when what is left of a group is equal.
     """
-    place, same, plain = F.struct("id", "key", "start"), ["anchor", "before", "starts", "part"], suffixes.columns
+    place, same = F.struct("id", "key", "start"), ["anchor", "before", "starts", "part"]
+    suffixes = save(suffixes, "gathered-suffixes")
+    repeated, fitting, plain = [suffixes.where("size(spans) > 0").select("key", F.inline("spans"))], [], suffixes.columns[:-1]
     # Rows equal in id and text are one document.
-    suffixes = suffixes.dropDuplicates(["key", "start", "anchor"]).withColumns({"near": F.lit(0), "far": F.lit(windows.size - windows.anchor)})
-    repeated, fitting = [], []
+    suffixes = suffixes.select(*plain).dropDuplicates(["key", "start", "anchor"]).withColumns({"near": F.lit(0), "far": F.lit(windows.size - windows.anchor)})
     while True:
         suffixes = save(suffixes, "frequent-suffixes")
         if suffixes.isEmpty():
@@ -191,9 +193,7 @@ def _split_groups(suffixes: DataFrame, columns: str, windows: Windows, later_onl
         fitting.append(distinct.join(large, "anchor", "left_anti").select(*plain))
         suffixes = distinct.join(large, "anchor", "left_semi").select(*suffixes.columns).mapInArrow(
             _halves(windows), f"{columns}, near int, far int")
-    empty = suffixes.select(*plain)
-    return (reduce(DataFrame.union, repeated, empty.selectExpr("key", "start as lo", "start as hi")),
-            reduce(DataFrame.union, fitting, empty))
+    return reduce(DataFrame.union, repeated), reduce(DataFrame.union, fitting, suffixes.select(*plain))
 
 
 def _halves(windows: Windows) -> Callable:
@@ -288,6 +288,30 @@ def _suffixes(kind: str) -> Callable:
     return run
 
 
+def _gathered(later_only: bool) -> Callable:
+    """One suffix for all equal ones of a text, and the ``spans`` that these cover as repeats of each
+    other: a text that repeats a line thousands of times has few rows."""
+    suffixes = _suffixes("frequent")
+
+    def run(windows: Windows, *text) -> Iterator[pa.RecordBatch]:
+        for found in suffixes(windows, *text):
+            equal: dict[tuple, list[int]] = {}
+            for i, suffix in enumerate(zip(*(found[c].to_pylist() for c in ("anchor", "before", "starts", "part")))):
+                equal.setdefault(suffix, []).append(i)
+            lo = found["start"].to_numpy()
+            hi = lo + found["starts"].to_numpy() - 1 + windows.size
+            spans = []
+            for rows in equal.values():
+                covering = rows[1:] if later_only or len(rows) == 1 else rows
+                ends = merge_spans([{"lo": lo[i], "hi": hi[i]} for i in covering])
+                spans.append([{"lo": a, "hi": b} for a, b in zip(*(e.tolist() for e in ends))])
+            first = pa.array([rows[0] for rows in equal.values()])
+            kind = pa.list_(pa.struct([("lo", pa.int64()), ("hi", pa.int64())]))
+            yield pa.record_batch([*(c.take(first) for c in found.columns), pa.array(spans, kind)], names=[*found.schema.names, "spans"])
+
+    return run
+
+
 def _per_group(windows: Windows, later_only: bool, rows: int = 8192) -> Callable:
     """Search whole groups of sorted suffixes, many small groups at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

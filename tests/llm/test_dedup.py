@@ -72,6 +72,17 @@ def test_frequent_groups_are_counted_alike(docs, windows, later_only):
     assert found[0] == found[1] and found[0]
 
 
+def test_lines_repeated_within_texts_stay_few_rows(spark):
+    texts = {i: f"{i} " * i + "the same line again\n" * 300 for i in range(6)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    for later_only in (True, False):
+        cover = covered({i: t.encode() for i, t in texts.items()}, 40, later_only)
+        got = repeated_spans(keyed(docs, "doc_id", "text"), Windows(40, 10, False), later_only, group_rows=50)
+        keys = {r.key: r.id for r in keyed(docs, "doc_id", "text").collect()}
+        spans = {keys[r.key]: merge_spans([s.asDict() for s in r.spans]) for r in got.collect()}
+        assert {i: {at for a, b in zip(*s) for at in range(a, b)} for i, s in spans.items()} == {i: c for i, c in cover.items() if c}
+
+
 def test_equal_rows_are_no_copies_of_each_other(spark):
     twice = spark.createDataFrame([(1, "b" * 10 + "c" * 90), (1, "b" * 10 + "c" * 90)], "doc_id long, text string")
     assert {r.n_removed for r in remove_repeated_bytes(twice, size=100).collect()} == {0}
