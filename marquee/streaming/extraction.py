@@ -23,10 +23,10 @@ from marquee.sources import versioned
 from marquee.streaming.common import merge_keyed, start_batches
 
 
-def _dedup(df: DataFrame, watermark: str | None) -> DataFrame:
+def _dedup(df: DataFrame, watermark: str | None, key: str = "response_id") -> DataFrame:
     if watermark:
-        return df.withWatermark("landed_at", watermark).dropDuplicatesWithinWatermark(["response_id"])
-    return df.dropDuplicates(["response_id"])
+        return df.withWatermark("landed_at", watermark).dropDuplicatesWithinWatermark([key])
+    return df.dropDuplicates([key])
 
 
 def raw_films_stream(requests: DataFrame, responses: DataFrame, raw_path: str, quarantine_path: str,
@@ -35,16 +35,17 @@ def raw_films_stream(requests: DataFrame, responses: DataFrame, raw_path: str, q
     """Append each raw film row once, when its request becomes final.
 
     A request is final when its details were found and its credits were found
-    or not found; each is one distinct attempt, so an inner stream-stream
-    join on ``request_id`` emits the pair exactly once.  The file sinks commit
+    or not found.  The first such attempt to arrive counts for each endpoint, later
+    ones are dropped, so an inner stream-stream join on ``request_id`` emits the pair
+    exactly once.  The file sinks commit
     through their logs, so a restart neither loses nor repeats rows.  Bodies
     with status 200 that are not JSON objects go to the quarantine sink.
     """
     parsed = R.parse_bodies(responses)
-    details = _dedup(parsed.where((F.col("endpoint") == R.DETAILS) & F.col("valid")), watermark).select(
+    details = _dedup(parsed.where((F.col("endpoint") == R.DETAILS) & F.col("valid")), watermark, "request_id").select(
         "request_id", *[F.col("_details")[f.name].alias(f.name) for f in schemas.DETAILS.fields])
     credits = _dedup(parsed.where((F.col("endpoint") == R.CREDITS)
-                                  & (F.col("valid") | (F.col("status_code") == 404))), watermark)
+                                  & (F.col("valid") | (F.col("status_code") == 404))), watermark, "request_id")
     credit = F.when(F.col("valid"), R.credit_columns(F.col("_credits"))).otherwise(R._no_credits())
     credits = credits.select(F.col("request_id").alias("_rid"), credit.alias("_credit"))
     pairs = details.join(credits, F.col("request_id") == F.col("_rid"), "inner")

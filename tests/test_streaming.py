@@ -90,3 +90,14 @@ def test_response_streams_with_copies_out_of_order(spark, base, tmp_path):
 
     run_to_end(attempt_report_stream(stream(), str(tmp_path / "rep"), str(tmp_path / "ck3")))
     assert _same(versioned.read_current(spark, str(tmp_path / "rep")), R.fetch_attempt_report(responses)) is None
+
+
+def test_a_request_with_two_found_attempts_is_emitted_once(spark, tmp_path):
+    # Made-up attempts: details were found twice, credits once.
+    rows = [(i, 1, 5, endpoint, i, 200, None, None, None, 3, '{"id": 5}') for i, endpoint in [(1, "details"), (2, "details"), (3, "credits")]]
+    spark.createDataFrame(rows, schemas.API_RESPONSES).write.parquet(str(tmp_path / "landed"))
+    requests = spark.createDataFrame([(1, 1, 1, 5, None)], schemas.FETCH_REQUESTS)
+    stream = read_stream(spark, str(tmp_path / "landed"), schemas.API_RESPONSES)
+    for q in raw_films_stream(requests, stream, str(tmp_path / "raw"), str(tmp_path / "bad"), str(tmp_path / "ck")):
+        run_to_end(q)
+    assert [r.request_id for r in spark.read.parquet(str(tmp_path / "raw")).collect()] == [1]
