@@ -406,20 +406,19 @@ def stream_fetch_attempt_report(spark, base_dir):
 def stream_clean_films(spark, base_dir):
     import os
     from marquee.streaming.common import run_to_end
-    from marquee.streaming.extraction import read_result
-    from marquee.streaming.films import clean_films_stream
+    from marquee.streaming.films import clean_films_stream, clean_table
     root = _out(spark, "stream_clean")
-    run_to_end(clean_films_stream(_stream(spark, base_dir, "film_raw"), os.path.join(root, "clean_films"),
-                                  os.path.join(root, "_checkpoint")))
-    return read_result(spark, os.path.join(root, "clean_films"), schemas.CLEAN_FILMS)
+    clean = clean_table(os.path.join(root, "clean_films"))
+    run_to_end(clean_films_stream(_stream(spark, base_dir, "film_raw"), clean, os.path.join(root, "_checkpoint")))
+    return clean.read(spark)
 
 
 def stream_upsert_catalogue(spark, base_dir):
     import os
     from marquee.streaming.common import run_to_end
-    from marquee.streaming.extraction import read_result
-    from marquee.streaming.films import CATALOGUE_WITH_SOURCE, upsert_catalogue_stream
+    from marquee.streaming.films import catalogue_table, upsert_catalogue_stream
     root = _out(spark, "stream_upsert")
-    run_to_end(upsert_catalogue_stream(_stream(spark, base_dir, "film_raw"), _catalogue(spark, base_dir),
-                                       os.path.join(root, "catalogue"), os.path.join(root, "_checkpoint")))
-    return read_result(spark, os.path.join(root, "catalogue"), CATALOGUE_WITH_SOURCE)
+    merged = catalogue_table(os.path.join(root, "catalogue"))
+    run_to_end(upsert_catalogue_stream(_stream(spark, base_dir, "film_raw"), _catalogue(spark, base_dir), merged,
+                                       os.path.join(root, "_checkpoint")))
+    return merged.read(spark)

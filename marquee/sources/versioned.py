@@ -23,30 +23,40 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
-    fs, path, jvm = _fs(spark, root)
+def subfolders(spark: SparkSession, root: str) -> set[str]:
+    """Names of the folders directly below ``root``; none if it does not exist."""
+    fs, path, _ = _fs(spark, root)
     if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        m = _VERSION.match(status.getPath().getName())
-        if m and status.isDirectory():
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            out.append((int(m.group(1)), done))
-    return sorted(out)
+        return set()
+    return {status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()}
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder; callers pass only folders that they wrote themselves."""
+    fs, path, _ = _fs(spark, folder)
+    fs.delete(path, True)
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of all versions, committed or not, newest first."""
+    found = [_VERSION.match(name) for name in subfolders(spark, root)]
+    return sorted((int(m.group(1)) for m in found if m), reverse=True)
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version, or None when there is none."""
-    done = [v for v, ok in _versions(spark, root) if ok]
-    return f"{root.rstrip('/')}/version={done[-1]:06d}" if done else None
+    for version in _versions(spark, root):
+        folder = f"{root.rstrip('/')}/version={version:06d}"
+        fs, marker, _ = _fs(spark, f"{folder}/_SUCCESS")
+        if fs.exists(marker):
+            return folder
+    return None
 
 
 def write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of the table at ``root``; returns its folder."""
     spark = df.sparkSession
-    taken = [v for v, _ in _versions(spark, root)]
-    nxt = (taken[-1] + 1) if taken else 1
+    nxt = max(_versions(spark, root), default=0) + 1
     target = f"{root.rstrip('/')}/version={nxt:06d}"
     df.write.mode("errorifexists").parquet(target)
     return target

@@ -1,4 +1,4 @@
-"""Stream sources and keyed-table sinks shared by the streaming jobs."""
+"""Stream sources and micro-batch sinks shared by the streaming jobs."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.sources import versioned
+from marquee.session import fresh_path
+from marquee.sources.versioned import remove_folder
 
 
 def read_stream(spark: SparkSession, table: str, schema: T.StructType, file_glob: str | None = None,
@@ -24,23 +25,6 @@ def read_stream(spark: SparkSession, table: str, schema: T.StructType, file_glob
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def merge_keyed(spark: SparkSession, table_root: str, rows: DataFrame, keys: list[str],
-                empty_schema: T.StructType, touched: DataFrame | None = None) -> None:
-    """Replace the rows of the ``touched`` keys (default: ``rows``' keys) in a
-    versioned table by ``rows`` and commit a new version.
-
-    A touched key without a row in ``rows`` is removed.  Merging the same
-    rows twice gives the same table, so a replayed micro-batch is harmless.
-    """
-    current = versioned.read_current(spark, table_root)
-    if current is None:
-        current = spark.createDataFrame([], empty_schema)
-    names = [f.name for f in empty_schema.fields]
-    replaced = (touched if touched is not None else rows).select(*keys).distinct()
-    merged = current.select(*names).join(replaced, keys, "left_anti").unionByName(rows.select(*names))
-    versioned.write_version(merged, table_root)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish and surface its failure."""
     query.awaitTermination()
@@ -50,7 +34,19 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def start_batches(df: DataFrame, name: str, checkpoint: str, mode: str,
                   handler: Callable[[DataFrame, int], None], available_now: bool = True) -> StreamingQuery:
+    """Start ``handler`` on every micro-batch.
+
+    The batch is written first and removed afterwards, so that ``handler`` may read it several
+    times without touching the streaming state again.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        path = fresh_path(spark, name)
+        batch.write.parquet(path)
+        handler(spark.read.schema(batch.schema).parquet(path), batch_id)
+        remove_folder(spark, path)
+
     writer = (df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
-                .foreachBatch(handler))
+                .foreachBatch(handle))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

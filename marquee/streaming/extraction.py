@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee import schemas
 from marquee.operators import responses as R
 from marquee.sources import versioned
-from marquee.streaming.common import merge_keyed, start_batches
+from marquee.sources.keyed import KeyedTable
+from marquee.streaming.common import start_batches
 
 
 def _dedup(df: DataFrame, watermark: str | None, key: str = "response_id") -> DataFrame:
@@ -80,14 +81,12 @@ def outcomes_stream(requests: DataFrame, responses: DataFrame, state_root: str,
     a per-request outcome table and recounts the runs from it.
     """
     parsed = R.parse_bodies(responses)
+    outcomes = KeyedTable(state_root, _OUTCOMES, ["request_id"])
     state = parsed.groupBy("request_id").agg(*R._state_aggregates(with_payload=False))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = R.with_endpoint_outcomes(batch).select("request_id", "details_outcome", "credits_outcome")
-        merge_keyed(spark, state_root, changed, ["request_id"], _OUTCOMES)
-        table = versioned.read_current(spark, state_root)
-        versioned.write_version(R.outcomes_from_state(requests, table), counts_root)
+        outcomes.merge(R.with_endpoint_outcomes(batch))
+        versioned.write_version(R.outcomes_from_state(requests, outcomes.read(batch.sparkSession)), counts_root)
 
     return start_batches(state, "request_outcomes", checkpoint, "update", handle, available_now)
 

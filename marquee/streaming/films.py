@@ -6,7 +6,8 @@ seen so far; ``min`` over a struct led by ``row_seq`` is that row, and it is
 combined on the map side, so a hot id costs one state row.  Every
 micro-batch re-applies the row rules to the ids whose first row changed and
 merges the outcome by id: a film is added, replaced, or removed when a
-lower-``row_seq`` row that fails the rules arrives.
+lower-``row_seq`` row that fails the rules arrives.  Both tables lie in hash
+buckets, and a micro-batch rewrites only the buckets of its ids.
 """
 
 from __future__ import annotations
@@ -19,13 +20,21 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee import schemas
 from marquee.operators import catalogue as cat
 from marquee.operators import cleaning
-from marquee.sources import versioned
-from marquee.streaming.common import merge_keyed, start_batches
+from marquee.sources.keyed import KeyedTable
+from marquee.streaming.common import start_batches
 
 CATALOGUE_WITH_SOURCE = T.StructType(
     schemas.FILM_CATALOGUE.fields + [T.StructField("from_raw", T.BooleanType(), True)])
 
 
+def clean_table(root: str) -> KeyedTable:
+    return KeyedTable(root, schemas.CLEAN_FILMS, ["id"])
+
+
+def catalogue_table(root: str) -> KeyedTable:
+    return KeyedTable(root, CATALOGUE_WITH_SOURCE, ["id"])
+
+
 def first_rows(raw: DataFrame) -> DataFrame:
     """Streaming aggregate: the typed first row of every non-null film id."""
     typed = cleaning.typed_films(raw).where(F.col("id").isNotNull())
@@ -43,18 +52,17 @@ def _assess(batch: DataFrame, min_non_null: int) -> DataFrame:
     return assessed.select(*schemas.CLEAN_COLUMNS, "_keep")
 
 
-def clean_films_stream(raw: DataFrame, clean_root: str, checkpoint: str,
+def clean_films_stream(raw: DataFrame, clean: KeyedTable, checkpoint: str,
                        min_non_null: int = cleaning.MIN_NON_NULL, available_now: bool = True) -> StreamingQuery:
     """Maintain the clean table keyed by id, with updates and deletes."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         assessed = _assess(batch, min_non_null)
-        merge_keyed(batch.sparkSession, clean_root, assessed.where(F.col("_keep")), ["id"],
-                    schemas.CLEAN_FILMS, touched=assessed)
+        clean.merge(assessed.where(F.col("_keep")), touched=assessed)
 
     return start_batches(first_rows(raw), "clean_films", checkpoint, "update", handle, available_now)
 
 
-def upsert_catalogue_stream(raw: DataFrame, catalogue: DataFrame, catalogue_root: str, checkpoint: str,
+def upsert_catalogue_stream(raw: DataFrame, catalogue: DataFrame, merged: KeyedTable, checkpoint: str,
                             min_non_null: int = cleaning.MIN_NON_NULL,
                             available_now: bool = True) -> StreamingQuery:
     """Merge films cleaned from arriving raw rows into the catalogue by id.
@@ -67,17 +75,14 @@ def upsert_catalogue_stream(raw: DataFrame, catalogue: DataFrame, catalogue_root
     start = catalogue.drop("from_raw") if "from_raw" in catalogue.columns else catalogue
 
     # Committed before any row arrives, so that an empty stream leaves the catalogue as it was.
-    if versioned.current_version(raw.sparkSession, catalogue_root) is None:
-        versioned.write_version(cat.to_catalogue_layout(start).withColumn("from_raw", F.lit(False)),
-                                catalogue_root)
+    if not merged.exists(raw.sparkSession):
+        merged.merge(cat.to_catalogue_layout(start).withColumn("from_raw", F.lit(False)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         assessed = _assess(batch, min_non_null)
         kept = cat.to_catalogue_layout(assessed.where(F.col("_keep"))).withColumn("from_raw", F.lit(True))
         failed = assessed.where(~F.col("_keep")).select("id")
         restored = cat.to_catalogue_layout(start.join(failed, "id", "inner")).withColumn("from_raw", F.lit(False))
-        merge_keyed(spark, catalogue_root, kept.unionByName(restored), ["id"], CATALOGUE_WITH_SOURCE,
-                    touched=assessed)
+        merged.merge(kept.unionByName(restored), touched=assessed)
 
     return start_batches(first_rows(raw), "upsert_catalogue", checkpoint, "update", handle, available_now)
