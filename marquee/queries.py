@@ -185,6 +185,11 @@ def actor_separation(spark, base_dir):
     return separation(_catalogue(spark, base_dir))
 
 
+def similar_films(spark, base_dir):
+    from marquee.operators.similar import similar_films as similar
+    return similar(_catalogue(spark, base_dir))
+
+
 def revenue_estimates(spark, base_dir):
     from marquee.operators.estimates import revenue_estimates as estimates
     return estimates(_catalogue(spark, base_dir))
