@@ -10,14 +10,17 @@ from marquee import schemas
 from marquee.functions.text import join_names
 
 
-def to_catalogue_layout(clean: DataFrame) -> DataFrame:
-    """List columns joined with a pipe (null when empty); other columns as they are."""
+def to_catalogue_layout(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """List columns joined with a pipe (null when empty); other columns as they are.
+
+    Columns outside the catalogue are dropped but for those in ``keep``.
+    """
     out = {}
     for c in schemas.LIST_COLUMNS:
         if c in clean.columns and isinstance(clean.schema[c].dataType, T.ArrayType):
             out[c] = join_names(F.col(c))
     flat = clean.withColumns(out) if out else clean
-    return flat.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FILM_CATALOGUE.fields])
+    return flat.select(*keep, *[F.col(f.name).cast(f.dataType) for f in schemas.FILM_CATALOGUE.fields])
 
 
 def upsert_catalogue(catalogue: DataFrame, clean: DataFrame) -> DataFrame:

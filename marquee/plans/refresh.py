@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
 from marquee.operators import catalogue as cat
-from marquee.operators import cleaning, history
+from marquee.operators import cleaning, gaps, history
 from marquee.plans.extract import run_extract
 from marquee.sources import versioned
 
@@ -55,3 +55,12 @@ def apply_refreshes(catalogue: DataFrame, refreshes: DataFrame, out_root: str) -
     versioned.write_version(history.latest_catalogue(catalogue, refreshes), os.path.join(out_root, "catalogue"))
     return spark.read.parquet(versioned.write_version(
         history.catalogue_changes(catalogue, refreshes), os.path.join(out_root, "changes")))
+
+
+def fill_catalogue_gaps(spark: SparkSession, catalogue_path: str, responses_path: str, out_root: str) -> DataFrame:
+    """Fill the catalogue's missing values from landed documents and commit it as a new version.
+
+    ``catalogue_path`` may be ``out_root`` itself, whose newest version is then replaced.
+    """
+    responses = spark.read.schema(schemas.API_RESPONSES).parquet(responses_path)
+    return spark.read.parquet(versioned.write_version(gaps.fill_gaps(_catalogue(spark, catalogue_path), responses), out_root))

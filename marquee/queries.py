@@ -348,6 +348,13 @@ def refresh_catalogue_from_fetches(spark, base_dir):
                                 _out(spark, "catalogue"))
 
 
+def fill_catalogue_gaps(spark, base_dir):
+    from marquee.plans.refresh import fill_catalogue_gaps as fill
+    from marquee.sources.tables import table_path
+    return fill(spark, table_path(base_dir, "film_catalogue"), table_path(base_dir, "api_responses"),
+                _out(spark, "catalogue"))
+
+
 def run_all_reports(spark, base_dir):
     from marquee.plans.reports import run_all_reports as run
     from marquee.sources.tables import table_path
