@@ -7,7 +7,10 @@ compose live in ``marquee.operators``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators import charts, cleaning, ranking, reports, search
@@ -298,6 +301,14 @@ def resume_extract(spark, base_dir):
     return responses.resume_extract(_requests(spark, base_dir), _responses(spark, base_dir))
 
 
+def plan_next_run(spark, base_dir):
+    from marquee.operators.next_run import plan_next_run as plan
+    ids = [read_table(spark, base_dir, t).select(F.col("id").alias("film_id"))
+           for t in ("film_catalogue", "film_raw", "film_refreshes")]
+    known = reduce(DataFrame.union, ids, _requests(spark, base_dir).select("film_id"))
+    return plan(known, _responses(spark, base_dir))
+
+
 def run_durations(spark, base_dir):
     from marquee.operators import responses
     return responses.run_durations(_requests(spark, base_dir), _responses(spark, base_dir))

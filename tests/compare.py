@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("fetch_requests", "api_responses", "film_raw", "film_catalogue")
+TABLES = ("fetch_requests", "api_responses", "film_raw", "film_catalogue", "film_refreshes")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
