@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.operators.ordering import number_in_order
 
 #: A change in one of these starts a new version of a film.
 TRACKED = ("title", "budget_musd", "revenue_musd", "popularity", "vote_average", "vote_count")
@@ -75,3 +76,29 @@ def latest_catalogue(catalogue: DataFrame, refreshes: DataFrame) -> DataFrame:
     latest = Window.partitionBy("id").orderBy(F.desc_nulls_last("refreshed_at"))
     states = _states(catalogue, refreshes, _COLUMNS)
     return states.withColumn("_n", F.row_number().over(latest)).where("_n = 1").select(*_COLUMNS)
+
+
+def popularity_movements(catalogue: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """Per refresh, every film's place by popularity and how many places it gained since the one before.
+
+    Films without popularity have no place; ties go to the smaller id.  All catalogues are numbered
+    in one range-partitioned order, so that no task has to sort a whole catalogue; the place is the
+    number less that of the refresh's first film.  Of each refresh only that one row is broadcast.
+    """
+    times = refreshes.agg(F.array_sort(F.collect_set("refreshed_at")).alias("_times"))
+    states = (_states(catalogue, refreshes, ["id", "title", "popularity"])
+              .select("id", "title", "popularity", F.col("refreshed_at").alias("_from"),
+                      F.lead("refreshed_at").over(_in_time()).alias("_until")))
+    first = F.array(F.lit(None).cast("timestamp_ntz"))
+    steps = states.where("popularity IS NOT NULL").join(F.broadcast(times)).select(
+        "id", "title", "popularity", "_from", "_until", F.posexplode(F.concat(first, "_times")).alias("_step", "refreshed_at"))
+    valid = steps.where("(_from IS NULL OR refreshed_at >= _from) AND (_until IS NULL OR _step = 0 OR refreshed_at < _until)")
+    order = [F.col("_step").asc(), F.col("popularity").desc(), F.col("id").asc()]
+    placed = number_in_order(valid.drop("_from", "_until"), order, "_number")
+    starts = placed.groupBy("_step").agg(F.min("_number").alias("_start"))
+    ranked = placed.join(F.broadcast(starts), "_step").withColumn("rank", F.col("_number") - F.col("_start") + 1)
+    own = Window.partitionBy("id").orderBy("_step")
+    before = F.when(F.lag("_step").over(own) == F.col("_step") - 1, F.lag("rank").over(own))
+    return ranked.withColumn("previous_rank", before).where("_step > 0").select(
+        "refreshed_at", "id", "title", "popularity", "rank", "previous_rank",
+        (F.col("previous_rank") - F.col("rank")).alias("places_gained"))

@@ -10,6 +10,7 @@ from marquee import schemas
 from marquee.operators import catalogue as cat
 from marquee.operators import cleaning, gaps, history
 from marquee.plans.extract import run_extract
+from marquee.session import save
 from marquee.sources import versioned
 
 
@@ -31,9 +32,12 @@ def merge_into_catalogue(spark: SparkSession, clean: DataFrame, catalogue_path:
 
 
 def upsert_from_raw(spark: SparkSession, raw_path: str, catalogue_path: str, out_root: str) -> DataFrame:
-    """Clean a raw film table (Parquet, declared schema) and merge it into the catalogue."""
+    """Clean a raw film table (Parquet, declared schema) and merge it into the catalogue.
+
+    The merge reads the clean films twice, so they are written first and cleaned only once.
+    """
     raw = spark.read.schema(schemas.FILM_RAW).parquet(raw_path)
-    return merge_into_catalogue(spark, cleaning.clean_films(raw), catalogue_path, out_root)
+    return merge_into_catalogue(spark, save(cleaning.clean_films(raw), "clean-films"), catalogue_path, out_root)
 
 
 def refresh_from_fetches(spark: SparkSession, requests_path: str, responses_path: str,

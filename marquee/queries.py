@@ -329,6 +329,11 @@ def catalogue_changes(spark, base_dir):
                            _out(spark, "refreshed"))
 
 
+def popularity_movements(spark, base_dir):
+    from marquee.operators.history import popularity_movements as movements
+    return movements(_catalogue(spark, base_dir), read_table(spark, base_dir, "film_refreshes"))
+
+
 def top_collections_by_roi(spark, base_dir):
     return reports.top_collections_by_roi(_catalogue(spark, base_dir))
 

@@ -52,6 +52,29 @@ def test_changes_and_history_equal_merging_in_turn(spark, data_root, which):
     assert {r.id: r.asDict() for r in latest.collect()} == now
 
 
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_places_by_popularity_after_each_refresh(spark, data_root, which):
+    base = os.path.join(data_root, which)
+    now = {r["id"]: (r["title"], r["popularity"]) for r in _rows(base, "film_catalogue")}
+
+    def places():
+        order = sorted((i for i in now if now[i][1] is not None), key=lambda i: (-now[i][1], i))
+        return {i: n for n, i in enumerate(order, 1)}
+
+    rows, expected, before = _rows(base, "film_refreshes"), {}, places()
+    for at in sorted({r["refreshed_at"] for r in rows}):
+        # The lowest refresh_row of a film is merged last.
+        for r in sorted((r for r in rows if r["refreshed_at"] == at), key=lambda r: -r["refresh_row"]):
+            now[r["id"]] = (r["title"], r["popularity"])
+        after = places()
+        for i, place in after.items():
+            gained = before[i] - place if i in before else None
+            expected[at, i] = (*now[i], place, before.get(i), gained)
+        before = after
+    got = queries.popularity_movements(spark, base).collect()
+    assert len(got) == len(expected) and {(r.refreshed_at, r.id): tuple(r[2:]) for r in got} == expected
+
+
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
 def test_sequels_follow_the_film_before(spark, data_root, which):
     base = os.path.join(data_root, which)
