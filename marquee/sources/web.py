@@ -2,7 +2,7 @@
 
 ``fetch_documents`` enriches a table of requests with the details and
 credits documents of each film.  Requests are spread over partitions and
-every partition runs its share in a Python worker (``mapInPandas``), one HTTP
+every partition runs its share in a Python worker (``mapInArrow``), one HTTP
 exchange at a time, with:
 
 * four attempts per endpoint at most, waiting 1, 2 and 4 seconds between them;
@@ -26,9 +26,10 @@ import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from hashlib import blake2b
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -94,6 +95,10 @@ PROGRESS = ("details_next", "details_left", "details_found", "credits_next", "cr
 ROWS_PER_REQUEST = 2 * (RETRIES + 1)
 
 OUTPUT = T.StructType([f for f in schemas.API_RESPONSES.fields] + [T.StructField("wait_s", T.DoubleType(), True)])
+_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
+                "timestamp_ntz": pa.timestamp("us")}
+# Films read at once, and attempts handed over at once: a batch for each film costs more than the film.
+_FILMS, _ATTEMPTS = 500, 500
 
 
 def _new_id(request_id: int, endpoint: str, attempt: int, sent: float) -> int:
@@ -102,52 +107,59 @@ def _new_id(request_id: int, endpoint: str, attempt: int, sent: float) -> int:
     return int.from_bytes(mark, "big") >> 2 | 1 << 62
 
 
-def _fetch_partition(batches: Iterator[pd.DataFrame], make_transport: Callable[[], Transport],
-                     context_columns: list[str], retries: int, first_wait: float, multiplier: float,
-                     pause: float, sleep: Callable[[float], None],
-                     clock: Callable[[], float]) -> Iterator[pd.DataFrame]:
+def _utc(seconds: float) -> datetime:
+    return datetime.fromtimestamp(seconds, timezone.utc).replace(tzinfo=None)
+
+
+def _fetch_film(row: dict, send: Transport, context_columns: list[str], retries: int, first_wait: float, multiplier: float,
+                pause: float, sleep: Callable[[float], None], clock: Callable[[], float]) -> list[dict]:
+    """One request's attempts, as rows of the output."""
+    out = []
+    context = {c: row[c] for c in context_columns}
+    found_details, missing = bool(row.get("details_found", False)), False
+    for endpoint in (DETAILS, CREDITS):
+        if endpoint == CREDITS and not found_details:
+            break
+        first, left = row.get(f"{endpoint}_next", 1), row.get(f"{endpoint}_left", retries + 1)
+        wait = 0.0
+        for attempt in range(first, first + left):
+            sent = clock()
+            reply = send(endpoint, row["film_id"], attempt, context)
+            if reply is None:
+                break
+            done = clock()
+            ok = reply.status == 200 and _is_object(reply.body)
+            new_id = row["first_id"] + len(out) if "first_id" in row else _new_id(row["request_id"], endpoint, attempt, sent)
+            out.append({
+                "response_id": new_id, "request_id": row["request_id"], "film_id": row["film_id"],
+                "endpoint": endpoint, "attempt": attempt, "status_code": reply.status, "error": reply.error,
+                "fetched_at": _utc(sent), "landed_at": _utc(done),
+                "elapsed_ms": int(round((done - sent) * 1000)), "body": reply.body, "wait_s": wait,
+            })
+            if endpoint == DETAILS:
+                found_details, missing = ok, reply.status == 404
+            if ok or reply.status == 404:
+                break
+            if attempt < first + left - 1:
+                wait = first_wait * multiplier ** (attempt - 1)
+                sleep(wait)
+    if not missing:
+        sleep(pause)
+    return out
+
+
+def _fetch_partition(batches: Iterator[pa.RecordBatch], make_transport: Callable[[], Transport], *fetching) -> Iterator[pa.RecordBatch]:
     send = make_transport()
-    for batch in batches:
-        for row in batch.to_dict("records"):
-            out = []
-            context = {c: row.get(c) for c in context_columns}
-            found_details, missing = bool(row.get("details_found", False)), False
-            for endpoint in (DETAILS, CREDITS):
-                if endpoint == CREDITS and not found_details:
-                    break
-                first, left = int(row.get(f"{endpoint}_next", 1)), int(row.get(f"{endpoint}_left", retries + 1))
-                wait = 0.0
-                for attempt in range(first, first + left):
-                    sent = clock()
-                    reply = send(endpoint, int(row["film_id"]), attempt, context)
-                    if reply is None:
-                        break
-                    done = clock()
-                    ok = reply.status == 200 and _is_object(reply.body)
-                    new_id = (int(row["first_id"]) + len(out) if "first_id" in row
-                              else _new_id(row["request_id"], endpoint, attempt, sent))
-                    out.append({
-                        "response_id": new_id,
-                        "request_id": int(row["request_id"]), "film_id": int(row["film_id"]),
-                        "endpoint": endpoint, "attempt": attempt, "status_code": reply.status,
-                        "error": reply.error, "fetched_at": pd.Timestamp(sent, unit="s"),
-                        "landed_at": pd.Timestamp(done, unit="s"),
-                        "elapsed_ms": int(round((done - sent) * 1000)), "body": reply.body, "wait_s": wait,
-                    })
-                    if endpoint == DETAILS:
-                        found_details, missing = ok, reply.status == 404
-                    if ok or reply.status == 404:
-                        break
-                    if attempt < first + left - 1:
-                        wait = first_wait * multiplier ** (attempt - 1)
-                        sleep(wait)
-            if not missing:
-                sleep(pause)
-            # Handed over film by film, so that what was fetched is not held back for a whole batch.
-            frame = pd.DataFrame(out, columns=[f.name for f in OUTPUT.fields])
-            yield frame.astype({"response_id": "int64", "request_id": "int64", "film_id": "int64",
-                                "attempt": "int32", "status_code": "Int32", "elapsed_ms": "int32",
-                                "wait_s": "float64", "fetched_at": "datetime64[us]", "landed_at": "datetime64[us]"})
+    layout = pa.schema([(f.name, _ARROW_TYPES[f.dataType.simpleString()]) for f in OUTPUT.fields])
+    out = []
+    for whole in batches:
+        for batch in (whole.slice(at, _FILMS) for at in range(0, whole.num_rows, _FILMS)):
+            for row in batch.to_pylist():
+                out += _fetch_film(row, send, *fetching)
+                if len(out) >= _ATTEMPTS:
+                    yield pa.RecordBatch.from_pylist(out, layout)
+                    out = []
+    yield pa.RecordBatch.from_pylist(out, layout)
 
 
 def fetch_documents(requests: DataFrame, make_transport: Callable[[], Transport], partitions: int | None = None,
@@ -166,7 +178,7 @@ def fetch_documents(requests: DataFrame, make_transport: Callable[[], Transport]
     may follow (0 if the endpoint is finished), ``details_found`` lets credits be fetched at once, and
     new rows take their ids from ``first_id`` on.
     """
-    # Ship this module's worker code by value, so executors need only pandas.
+    # Ship this module's worker code by value, so executors need only pyarrow.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     p = partitions or requests.sparkSession.sparkContext.defaultParallelism
     progress = [c for c in PROGRESS if c in requests.columns]
@@ -174,8 +186,8 @@ def fetch_documents(requests: DataFrame, make_transport: Callable[[], Transport]
     cols = list(context_columns)
     per_partition_pause = pause * p
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _fetch_partition(batches, make_transport, cols, retries, first_wait, multiplier,
                                 per_partition_pause, sleep, clock)
 
-    return spread.mapInPandas(run, OUTPUT)
+    return spread.mapInArrow(run, OUTPUT)

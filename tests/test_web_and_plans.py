@@ -2,7 +2,10 @@
 
 import os
 
+import pyarrow as pa
+
 from marquee.operators import cleaning, ranking
+from marquee.sources import web
 from marquee.sources.tables import read_table
 from marquee.sources.web import Reply, fetch_documents
 
@@ -47,6 +50,13 @@ def test_retries_waits_and_404(spark):
     assert len({r.response_id for r in out}) == len(out)
 
 
+def test_films_are_handed_over_many_at_once():
+    films = pa.RecordBatch.from_pydict({"request_id": list(range(1, 3001)), "film_id": [40] * 3000})
+    handed = list(web._fetch_partition(iter([films]), fake_transport, [], 3, 1.0, 2.0, 0.0, lambda s: None, lambda: 1.5))
+    assert sum(b.num_rows for b in handed) == 6000 and len(handed) < 30
+    assert handed[0].to_pylist()[0]["fetched_at"].isoformat() == "1970-01-01T00:00:01.500000"
+
+
 def test_top_n_is_a_partial_top_k(spark, data_root):
     df = ranking.ranking(read_table(spark, os.path.join(data_root, "sf0.001"), "film_catalogue"), "highest_roi")
     plan = df._jdf.queryExecution().executedPlan().toString()
