@@ -38,8 +38,12 @@ def resume_fetch(requests: DataFrame, attempts_path: str, make_transport: Callab
     todo = fetch_progress(requests.select("request_id", "film_id", *context_columns), attempts.drop("resumed"))
     todo = save(todo.withColumn("first_id", highest + 1 + F.monotonically_increasing_id() * ROWS_PER_REQUEST), "requests-to-resume")
     rounds = -(-todo.count() // round_requests)
+    if rounds > 1:
+        # A folder for each round, so that no round reads the requests of the others.
+        todo = todo.withColumn("fetch_round", F.pmod(F.xxhash64("request_id"), F.lit(rounds)))
+        todo = save(todo.repartition("fetch_round"), "requests-by-round", "fetch_round")
     for nth in range(rounds):
-        part = todo.where(F.pmod(F.xxhash64("request_id"), F.lit(rounds)) == nth)
+        part = todo.where(F.col("fetch_round") == nth) if rounds > 1 else todo
         fetched = fetch_documents(part, make_transport, context_columns=context_columns, **fetching)
         fetched.withColumn("resumed", F.lit(True)).select(*ATTEMPTS.names).write.mode("append").parquet(attempts_path)
     return read_attempts(requests, attempts_path)

@@ -3,8 +3,10 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.plans import fetch
 from marquee.plans.fetch import ATTEMPTS, read_attempts, resume_fetch
 from marquee.sources.web import Reply
 
@@ -70,3 +72,18 @@ def test_a_finished_run_adds_nothing(spark, tmp_path):
     spark.createDataFrame([], ATTEMPTS).write.parquet(path)
     none = spark.createDataFrame([], schemas.FETCH_REQUESTS)
     assert resume_fetch(none, path, service()).collect() == []
+
+
+def test_a_round_reads_only_its_own_requests(spark, tmp_path, monkeypatch):
+    path, read = str(tmp_path / "attempts"), []
+    spark.createDataFrame([], ATTEMPTS).write.parquet(path)
+
+    def recorded(part, *args, **fetching):
+        read.append({r[0] for r in part.select(F.input_file_name()).distinct().collect()})
+        return real(part, *args, **fetching)
+
+    real = fetch.fetch_documents
+    monkeypatch.setattr(fetch, "fetch_documents", recorded)
+    rows = run(spark, path)
+    assert {r.request_id for r in rows} == set(range(1, FILMS))
+    assert len(read) == 5 and sum(map(len, read)) == len(set().union(*read))
