@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from marquee.llm.language_id import predict_languages, train_language_model
 from marquee.llm.lm_scoring import score_texts, sequence_codes, train_suffix_tree
 from marquee.llm.mixing import mix_sources
 from marquee.llm.sentencepiece_codec import Codec, encode_texts
+from marquee.session import work_dir
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 ODD = ["", " ", "  a  b ", "\ttab\n x", "x\r\ny", "<s> </s> <0x41>", "\x00a", "日本語 text", "👍🏽 ok", "===== aaaaaaaa     -"]
@@ -126,3 +128,17 @@ def test_a_large_corpus_teaches_rare_sequences_too(spark):
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r for r in score_texts(docs, train_suffix_tree(docs)).collect()}
     assert got[1].score > got[1].base_score + 5
+
+
+def test_counted_sequences_leave_the_disk(spark):
+    def shuffled():
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f: f.stat().st_size for folder in disk.localDirs() for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    texts = [" ".join(f"w{i * j % 997}" for j in range(2000)) for i in range(1, 40)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    before = shuffled()
+    got = score_texts(docs, train_suffix_tree(docs))
+    assert sum(size for f, size in shuffled().items() if f not in before) < 20_000
+    assert got.count() == len(texts)
+    assert not [*Path(work_dir(spark).removeprefix("file:")).glob("suffix-tree-steps-*")]
