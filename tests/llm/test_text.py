@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marquee.llm.chat import format_conversations, read_turns, unescape
 from marquee.llm.language_id import predict_languages, train_language_model
 from marquee.llm.lm_scoring import score_texts, sequence_codes, train_suffix_tree
+from marquee.llm.repeats import word_codes
 from marquee.llm.mixing import mix_sources
 from marquee.llm.sentencepiece_codec import Codec, encode_texts
 from marquee.session import work_dir
@@ -123,6 +124,16 @@ def test_scores_are_probabilities_and_contexts_help(spark):
         assert sum(chance([*context, w]) for w in [*seen, "unseen"]) == pytest.approx(1)
 
 
+def test_equal_words_have_equal_codes_wherever_they_stand():
+    # Made-up words of all lengths up to 40 bytes, with zero bytes and bytes beyond ASCII.
+    words = [bytes(b"a\0\xc3b\x1f"[(i * j + j * j) % 5] for j in range(n)) for n in range(1, 41) for i in range(7)] * 3
+    text = b"".join(word + b" \t\n\x0b\r"[i % 5:i % 5 + 1 + i % 3 // 2] + b" " for i, word in enumerate(words))
+    codes = word_codes(text).tolist()
+    assert len(codes) == len(words)
+    assert len(set(words)) == len(set(codes)) == len(set(zip(words, codes)))
+    assert not len(word_codes(b"")) and not len(word_codes(b" \n"))
+
+
 def test_a_large_corpus_teaches_rare_sequences_too(spark):
     texts = ["x " * 2_500_000, "a b", "a b"]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
