@@ -4,8 +4,9 @@ import os
 
 import numpy as np
 import pytest
+import regex
 
-from marquee.llm.byte_pair_codec import PairMerger, encode_texts
+from marquee.llm.byte_pair_codec import BytePairCodec, PairMerger, encode_texts, piece_starts
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 ODD = ["", " ", "  a  b ", "\ttab\n x  \n  y \n\n z", "x\r\ny", "<|endoftext|>a<|endoftext|> <|endoftext|><|endoftext|", "\x00a",
@@ -32,6 +33,27 @@ def test_merging_takes_the_leftmost_pair_of_the_lowest_rank():
     assert [g.tolist() for g in got] == [merged_step_by_step(w.tolist(), pairs, merged) for w in words]
 
 
+def test_pieces_begin_where_the_pattern_of_byte_level_tokenizers_matches():
+    pattern = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    draw = np.random.default_rng(7)
+    letters = [*"  \n\t'''strevmlldx12²é日👍́\x1c\x85　.,_", "'re", "'ll", " '"]
+    texts = ODD + ["".join(draw.choice(letters, n)) for n in draw.integers(0, 12, 3000)]
+    ends = np.cumsum([0, *map(len, texts)])
+    expected = [at + m.start() for at, text in zip(ends.tolist(), texts) for m in pattern.finditer(text)]
+    assert piece_starts("".join(texts), ends).tolist() == expected
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
+def test_each_distinct_piece_is_merged_once(monkeypatch):
+    codec, merged = BytePairCodec(TOKENIZER), []
+    merge = codec.merger.merge
+    monkeypatch.setattr(codec.merger, "merge", lambda symbols, sizes: merged.extend(sizes.tolist()) or merge(symbols, sizes))
+    codec.encode(["a river, a river. a river\n", "a river!"])
+    codec.encode(["a river; a river"])
+    # "a", " a", " river", ",", ".", a line break, "!" and ";".
+    assert sorted(merged) == [1, 1, 1, 1, 1, 1, 2, 6]
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
 def test_ids_and_texts_equal_the_library(spark, data_root):
     from tokenizers import Tokenizer
