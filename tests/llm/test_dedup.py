@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from marquee.llm.embedding_dedup import embedding_components
 from marquee.llm.neighbours import nearest_neighbours
+from marquee.llm.queries import repeated_bytes_removed
 from marquee.llm.repeats import Windows, keyed, merge_spans, repeated_spans
 from marquee.llm.simhash_dedup import simhash_components
 from marquee.llm.substring_dedup import remove_repeated_words
@@ -64,6 +66,16 @@ def test_repeated_bytes(docs, rows, keep_first):
     assert got == {i: bytes(x for at, x in enumerate(t) if at not in cover[i]) for i, t in texts.items()}
 
 
+def test_repeated_bytes_are_gone_from_the_text_returned(spark, tmp_path):
+    shared = "".join(map(str, range(200)))
+    # "é" and "ĩ" end with the same byte, which goes with the repeated string.
+    texts = {1: f"first é{shared} end", 2: f"ĩ{shared}", 3: "alone é", 4: None}
+    spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.text, r.n_removed, r.kept_sha256) for r in repeated_bytes_removed(spark, str(tmp_path)).collect()}
+    left = {1: (b"first \xc3 end", 491), 2: (b"\xc4", 491), 3: ("alone é".encode(), 0), 4: (b"", 0)}
+    assert got == {i: (kept.decode(errors="replace"), n, sha256(kept).hexdigest()) for i, (kept, n) in left.items()}
+
+
 @pytest.mark.parametrize("later_only", [True, False])
 @pytest.mark.parametrize("windows", [Windows(12, 4, True), Windows(40, 10, False)])
 def test_frequent_groups_are_counted_alike(docs, windows, later_only):
